@@ -9,10 +9,12 @@ fresh folder below the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gearlake.operators import catalog, gold, silver
+from gearlake.operators import analytics, catalog, enrich, gold, quality, silver, units
 from gearlake.operators.snapshots import snapshots
-from gearlake.session import use_utc
+from gearlake.schemas import MAPPED_SPEC_KEYS
+from gearlake.session import scratch_dir, use_utc
 from gearlake.sources.tables import read_bronze, read_table
 
 
@@ -110,3 +112,135 @@ def listing_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = silver_of(spark, sf_dir)
     return catalog.listing_detail(s["parts"], s["prices"], s["images"], s["shipping_options"],
                                   s["similar_items"], s["reviews"])
+
+
+# Analytics ----------------------------------------------------------------------------------------
+
+
+def approx_distinct_listings_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.approx_distinct_listings_daily(bronze_of(spark, sf_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return analytics.approx_price_quantiles(s["parts"], s["prices"])
+
+
+def discount_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.discount_histogram(silver_prices(spark, sf_dir))
+
+
+def price_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.price_volatility(silver_prices(spark, sf_dir))
+
+
+def shipping_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.shipping_kpis(snapshots(bronze_of(spark, sf_dir)))
+
+
+def delivery_days_weekly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.delivery_days_weekly(silver_shipping(spark, sf_dir))
+
+
+def inventory_top(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.inventory_top(silver_parts(spark, sf_dir))
+
+
+def product_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return analytics.product_drilldown(s["parts"], s["prices"])
+
+
+def price_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.price_trends(silver_prices(spark, sf_dir))
+
+
+def listing_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.listing_lifecycle(silver_prices(spark, sf_dir))
+
+
+def location_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    snaps = snapshots(bronze_of(spark, sf_dir))
+    return analytics.location_stats(snaps, silver.silver_prices(snaps))
+
+
+def marketplace_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.marketplace_kpis(silver_parts(spark, sf_dir))
+
+
+def pricing_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return analytics.pricing_kpis(s["parts"], s["prices"])
+
+
+def price_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return analytics.price_anomalies(s["parts"], s["prices"])
+
+
+def periodic_report(spark: SparkSession, sf_dir: str, period: str = "week") -> DataFrame:
+    """Weekly KPI report, written as CSV with a header to a fresh folder and read back."""
+    s = silver_of(spark, sf_dir)
+    report = analytics.periodic_report(s["parts"], s["prices"], period)
+    out = scratch_dir(spark, "periodic-report")
+    report.coalesce(1).write.option("header", True).csv(out)
+    return spark.read.schema(report.schema).option("header", True).csv(out)
+
+
+def review_stats_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.review_stats_by_country(silver_reviews(spark, sf_dir))
+
+
+def cheapest_shipping(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.cheapest_shipping(silver_shipping(spark, sf_dir))
+
+
+def spec_key_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.spec_key_inventory(snapshots(bronze_of(spark, sf_dir)), MAPPED_SPEC_KEYS)
+
+
+def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.late_arrivals(bronze_of(spark, sf_dir))
+
+
+def forecast_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.forecast_volume(silver_parts(spark, sf_dir))
+
+
+def normalize_units(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return units.normalize_units(silver_parts(spark, sf_dir))
+
+
+def enrich_generations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return enrich.enrich_generations(s["parts"], s["prices"], table_of(spark, sf_dir, "vehicle_generations"))
+
+
+def fx_normalized_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return enrich.fx_normalized_prices(silver_prices(spark, sf_dir), table_of(spark, sf_dir, "fx_rates"))
+
+
+def listing_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return enrich.listing_features(s["parts"], s["prices"], s["shipping_options"], s["images"], s["reviews"])
+
+
+def dedup_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return enrich.dedup_snapshots(snapshots(bronze_of(spark, sf_dir)))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rule results per snapshot; accepted and quarantined snapshots are written as separate tables."""
+    s = silver_of(spark, sf_dir)
+    checked = quality.quality_rules(s["parts"], s["prices"])
+    out = scratch_dir(spark, "quality")
+    checked.where(F.col("accepted")).drop("failures").write.parquet(out + "/accepted")
+    checked.where(~F.col("accepted")).write.parquet(out + "/quarantined")
+    accepted = spark.read.parquet(out + "/accepted").withColumn("failures", F.array().cast("array<string>"))
+    quarantined = spark.read.parquet(out + "/quarantined")
+    return accepted.unionByName(quarantined).select("ref_no", "scraped_at", "failures", "accepted")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return quality.quality_scores(s["parts"], s["prices"])

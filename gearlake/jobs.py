@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.operators import analytics, catalog, enrich, gold, quality, silver, units
+from gearlake.operators import analytics, catalog, enrich, gold, quality, silver, units, validate
 from gearlake.operators.snapshots import snapshots
-from gearlake.schemas import MAPPED_SPEC_KEYS
+from gearlake.plans import pipeline
+from gearlake.plans.warehouse import Warehouse
+from gearlake.schemas import BRONZE, MAPPED_SPEC_KEYS
 from gearlake.session import scratch_dir, use_utc
-from gearlake.sources.tables import read_bronze, read_table
+from gearlake.sources.tables import read_bronze, read_table, table_path
 
 
 def bronze_of(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -244,3 +246,45 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = silver_of(spark, sf_dir)
     return quality.quality_scores(s["parts"], s["prices"])
+
+
+# Validation, bronze, silver and gold loading ------------------------------------------------------
+
+
+def warehouse_of(spark: SparkSession, sf_dir: str, label: str) -> Warehouse:
+    """A fresh warehouse below the shared checkpoint folder whose bronze starts as ``listings_raw``."""
+    use_utc(spark)
+    return Warehouse(spark, scratch_dir(spark, label), base_bronze=table_path(sf_dir, "listings_raw"))
+
+
+def validate_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return validate.validate_listings(table_of(spark, sf_dir, "listing_batches"))
+
+
+def batch_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return validate.batch_delivery_report(table_of(spark, sf_dir, "listing_batches"), bronze_of(spark, sf_dir))
+
+
+def load_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the listing batches on bronze; returns the rows appended by this load."""
+    wh = warehouse_of(spark, sf_dir, "load-bronze")
+    pipeline.load_bronze(wh, table_of(spark, sf_dir, "listing_batches"))
+    landed = pipeline.newly_landed(wh, set())
+    return landed if landed is not None else spark.createDataFrame([], BRONZE)
+
+
+def transform_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse_of(spark, sf_dir, "transform-silver")
+    return pipeline.metrics_frame(spark, pipeline.transform_silver(wh))
+
+
+def refresh_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse_of(spark, sf_dir, "refresh-gold")
+    pipeline.transform_silver(wh)
+    counts = pipeline.refresh_gold(wh)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def replay_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse_of(spark, sf_dir, "replay-bronze")
+    return pipeline.metrics_frame(spark, pipeline.replay_bronze(wh))

@@ -18,7 +18,11 @@ def _spec(key: str):
     return F.try_element_at(F.col("doc.specifications"), F.lit(key))
 
 
-def silver_parts(snaps: DataFrame) -> DataFrame:
+def _lineage(snaps: DataFrame, lineage: bool) -> list[str]:
+    return ["source_key"] if lineage and "source_key" in snaps.columns else []
+
+
+def silver_parts(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """Part description per snapshot: 13 specification keys into 14 columns, plus URL, description, viewers.
 
     A missing key, a NULL value or ``-`` is NULL, except in ``title``, which keeps ``-``. Text is kept as
@@ -29,10 +33,10 @@ def silver_parts(snaps: DataFrame) -> DataFrame:
     return snaps.select(
         "ref_no", "scraped_at", F.col("doc.url").alias("url"), *spec_cols,
         F.col("doc.description").alias("description"),
-        to_int(F.col("doc.people_viewing_now")).alias("people_viewing"))
+        to_int(F.col("doc.people_viewing_now")).alias("people_viewing"), *_lineage(snaps, lineage))
 
 
-def silver_prices(snaps: DataFrame) -> DataFrame:
+def silver_prices(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """One price row per snapshot, even when all amounts are NULL; ``discount_price`` is not kept."""
     p = "doc.price."
     return snaps.select(
@@ -41,45 +45,47 @@ def silver_prices(snaps: DataFrame) -> DataFrame:
         money(F.col(p + "current_price")).alias("current_price"),
         money(F.col(p + "you_save_amount")).alias("you_save_amount"),
         to_int(F.col(p + "you_save_percent")).alias("you_save_percent"),
-        F.col(p + "is_bargain_price").try_cast("boolean").alias("is_bargain"))
+        F.col(p + "is_bargain_price").try_cast("boolean").alias("is_bargain"), *_lineage(snaps, lineage))
 
 
-def _explode(snaps: DataFrame, path: str, parent: str = "ref_no") -> DataFrame:
-    return snaps.select(F.col("ref_no").alias(parent), "scraped_at", F.posexplode(F.col(path)).alias("pos", "e"))
+def _explode(snaps: DataFrame, path: str, parent: str = "ref_no", lineage: bool = False) -> DataFrame:
+    return snaps.select(F.col("ref_no").alias(parent), "scraped_at", *_lineage(snaps, lineage),
+                        F.posexplode(F.col(path)).alias("pos", "e"))
 
 
-def silver_shipping(snaps: DataFrame) -> DataFrame:
+def silver_shipping(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """One row per shipping option; two options for the same port both stay."""
-    return _explode(snaps, "doc.shipping.options").select(
+    return _explode(snaps, "doc.shipping.options", lineage=lineage).select(
         "ref_no", "scraped_at", "pos", F.col("e.destination_port").alias("destination_port"),
         F.col("e.freight_method").alias("freight_method"), money(F.col("e.price")).alias("price"),
         F.col("e.currency").alias("currency"), F.col("e.etd").alias("etd"), F.col("e.eta").alias("eta"),
-        F.col("e.estimated_delivery").alias("estimated_delivery"))
+        F.col("e.estimated_delivery").alias("estimated_delivery"), *_lineage(snaps, lineage))
 
 
-def silver_similar(snaps: DataFrame) -> DataFrame:
+def silver_similar(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """One edge per similar item: ``listing_ref_no`` -> ``similar_ref_no`` (which may be NULL or itself)."""
-    return _explode(snaps, "doc.similar_items", parent="listing_ref_no").select(
+    return _explode(snaps, "doc.similar_items", parent="listing_ref_no", lineage=lineage).select(
         "listing_ref_no", "scraped_at", "pos", F.col("e.ref_no").alias("similar_ref_no"),
         F.col("e.name").alias("name"), F.col("e.url").alias("url"), F.col("e.image").alias("image"),
         F.col("e.condition").alias("condition"), money(F.col("e.price")).alias("price"),
         money(F.col("e.original_price")).alias("original_price"), F.col("e.currency").alias("currency"),
-        F.col("e.discount_label").alias("discount_label"), F.col("e.tag").alias("tag"))
+        F.col("e.discount_label").alias("discount_label"), F.col("e.tag").alias("tag"), *_lineage(snaps, lineage))
 
 
-def silver_images(snaps: DataFrame) -> DataFrame:
+def silver_images(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """One row per image URL, ``pos`` being its position on the page."""
-    return _explode(snaps, "doc.images").select("ref_no", "scraped_at", "pos", F.col("e").alias("image_url"))
+    return _explode(snaps, "doc.images", lineage=lineage).select("ref_no", "scraped_at", "pos", F.col("e").alias("image_url"),
+                                                                             *_lineage(snaps, lineage))
 
 
-def silver_reviews(snaps: DataFrame) -> DataFrame:
+def silver_reviews(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """One row per review shown on a snapshot; a NULL reviews block gives no rows (not the outer form)."""
-    return _explode(snaps, "doc.reviews.reviews").select(
+    return _explode(snaps, "doc.reviews.reviews", lineage=lineage).select(
         "ref_no", "scraped_at", "pos", F.col("e.review_id").alias("review_id"),
         to_int(F.col("e.rating")).alias("rating"), F.col("e.reviewer_name").alias("reviewer_name"),
         F.col("e.reviewer_country").alias("reviewer_country"), F.col("e.date").alias("date"),
         F.col("e.verified_buyer").try_cast("boolean").alias("verified_buyer"),
-        F.col("e.text").alias("review_text"))
+        F.col("e.text").alias("review_text"), *_lineage(snaps, lineage))
 
 
 SILVER_BUILDERS = {
@@ -92,9 +98,9 @@ SILVER_BUILDERS = {
 }
 
 
-def silver_tables(snaps: DataFrame) -> dict[str, DataFrame]:
-    """All six silver tables from one set of parsed snapshots."""
-    return {name: build(snaps) for name, build in SILVER_BUILDERS.items()}
+def silver_tables(snaps: DataFrame, lineage: bool = False) -> dict[str, DataFrame]:
+    """All six silver tables from one set of parsed snapshots (``lineage`` keeps each row's source_key)."""
+    return {name: build(snaps, lineage) for name, build in SILVER_BUILDERS.items()}
 
 
 def bronze_quarantine(bronze: DataFrame) -> DataFrame:

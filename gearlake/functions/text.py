@@ -27,14 +27,18 @@ def fullwidth_to_ascii(s) -> Column:
 
 
 def amount(s) -> Column:
-    """First run of digits and commas with an optional fraction, commas dropped, as decimal(12,2)."""
-    run = F.regexp_extract(fullwidth_to_ascii(s), r"([0-9][0-9,]*(?:\.[0-9]+)?)", 1)
-    return F.when(run != "", F.regexp_replace(run, ",", "").try_cast(MONEY))
+    """First run of digits and commas with an optional fraction, commas dropped, as decimal(12,2).
+
+    Full-width digits count as digits. A run of commas alone (as in ``Sale, $5``) has no digits and
+    gives NULL.
+    """
+    run = F.regexp_replace(F.regexp_extract(fullwidth_to_ascii(s), r"([0-9,]+(?:\.[0-9]+)?)", 1), ",", "")
+    return F.when(run.rlike(r"^[0-9]"), run.try_cast(MONEY))
 
 
 def percent(s) -> Column:
     """Integer written as ``(NN %)``."""
-    p = F.regexp_extract(fullwidth_to_ascii(s), r"\(\s*([0-9]+)\s*%\s*\)", 1)
+    p = F.regexp_extract(fullwidth_to_ascii(s), r"\(([0-9]+)\s*%\)", 1)
     return F.when(p != "", p.try_cast("int"))
 
 

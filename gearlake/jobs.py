@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.operators import analytics, catalog, enrich, gold, quality, silver, units, validate
+from gearlake.operators import analytics, catalog, discovery, enrich, extract, gold, quality, silver, units, validate
 from gearlake.operators.snapshots import snapshots
 from gearlake.plans import pipeline
 from gearlake.plans.warehouse import Warehouse
 from gearlake.schemas import BRONZE, MAPPED_SPEC_KEYS
 from gearlake.session import scratch_dir, use_utc
+from gearlake.sources import files
 from gearlake.sources.tables import read_bronze, read_table, table_path
 
 
@@ -288,3 +289,60 @@ def refresh_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = warehouse_of(spark, sf_dir, "replay-bronze")
     return pipeline.metrics_frame(spark, pipeline.replay_bronze(wh))
+
+
+# Page extraction and discovery --------------------------------------------------------------------
+
+def _located(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return extract.located_detail_pages(table_of(spark, sf_dir, "detail_pages"))
+
+
+def extract_detail_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed listing fields per fetched page; documents go to JSON lines and failed pages to rejects."""
+    pages = table_of(spark, sf_dir, "detail_pages")
+    located = extract.located_detail_pages(pages).persist()
+    out = scratch_dir(spark, "extract")
+    files.write_listing_json(extract.listing_documents(located), out + "/listings")
+    extract.page_rejects(pages, located).write.parquet(out + "/rejects")
+    return extract.listing_prices(located)
+
+
+def extract_page_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return extract.page_specs(_located(spark, sf_dir))
+
+
+def extract_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return extract.page_text(_located(spark, sf_dir))
+
+
+def extract_page_images(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return extract.page_images(_located(spark, sf_dir))
+
+
+def extract_page_shipping(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return extract.page_shipping(_located(spark, sf_dir))
+
+
+def extract_page_similar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return extract.page_similar(_located(spark, sf_dir))
+
+
+def extract_page_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return extract.page_reviews(_located(spark, sf_dir))
+
+
+def fetch_health_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return discovery.fetch_health_daily(table_of(spark, sf_dir, "detail_pages"))
+
+
+def crawl_frontier(spark: SparkSession, sf_dir: str, max_pages: int = 1) -> DataFrame:
+    walk, _ = discovery.frontier(table_of(spark, sf_dir, "search_pages"), bronze_of(spark, sf_dir), max_pages)
+    return walk
+
+
+def discover_new_listings(spark: SparkSession, sf_dir: str, max_pages: int = 1) -> DataFrame:
+    """New links to fetch, written as a JSON URL queue and read back with its fixed schema."""
+    _, links = discovery.frontier(table_of(spark, sf_dir, "search_pages"), bronze_of(spark, sf_dir), max_pages)
+    queue = scratch_dir(spark, "url-queue")
+    files.write_url_queue(links, queue)
+    return files.read_url_queue(spark, queue)

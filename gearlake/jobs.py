@@ -8,6 +8,7 @@ fresh folder below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -346,3 +347,53 @@ def discover_new_listings(spark: SparkSession, sf_dir: str, max_pages: int = 1)
     queue = scratch_dir(spark, "url-queue")
     files.write_url_queue(links, queue)
     return files.read_url_queue(spark, queue)
+
+
+# Full ingest runs ---------------------------------------------------------------------------------
+
+def _page_records(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Listing records extracted from fetched pages; failed pages are kept in the warehouse's rejects."""
+    located = extract.located_detail_pages(pages)
+    wh.append("quarantine", "page_rejects", extract.page_rejects(pages, located))
+    return extract.listing_documents(located).select("record")
+
+
+def run_elt(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse_of(spark, sf_dir, "run-elt")
+    records = _page_records(wh, table_of(spark, sf_dir, "detail_pages"))
+    return pipeline.metrics_frame(spark, pipeline.run_elt(wh, records))
+
+
+def run_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Batch-first run, starting from silver as derived from the initial bronze."""
+    wh = warehouse_of(spark, sf_dir, "run-etl")
+    pipeline.transform_silver(wh)
+    records = _page_records(wh, table_of(spark, sf_dir, "detail_pages"))
+    return pipeline.metrics_frame(spark, pipeline.run_etl(wh, records))
+
+
+def ingest_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily incremental runs over the fetched pages of each UTC day; returns the audit table.
+
+    Pages are extracted once for all days (the extraction of a page does not depend on the warehouse);
+    each day's run then loads that day's records.
+    """
+    import datetime as dt
+
+    wh = warehouse_of(spark, sf_dir, "run-audit")
+    pages = table_of(spark, sf_dir, "detail_pages")
+    located = extract.located_detail_pages(pages)
+    wh.append("quarantine", "page_rejects", extract.page_rejects(pages, located))
+    records = (extract.listing_documents(located).select(F.to_date("scraped_at").alias("_day"), "record")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    days = [r["_day"] for r in pages.select(F.to_date("fetched_at").alias("_day")).distinct().orderBy("_day").collect()]
+
+    def by_day():
+        for day in days:
+            yield day, records.where(F.col("_day") == F.lit(day)).select("record")
+
+    try:
+        pipeline.run_audit(wh, by_day(), lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    finally:
+        records.unpersist()
+    return wh.read("audit", "ingest_runs")

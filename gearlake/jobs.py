@@ -8,13 +8,16 @@ fresh folder below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.operators import analytics, catalog, discovery, enrich, extract, gold, quality, silver, units, validate
+from gearlake.operators import (analytics, catalog, discovery, enrich, extract, gold, graph, ml, quality, search,
+                                silver, star, units, validate)
 from gearlake.operators.snapshots import snapshots
-from gearlake.plans import pipeline
+from gearlake.plans import pipeline, sql
 from gearlake.plans.warehouse import Warehouse
 from gearlake.schemas import BRONZE, MAPPED_SPEC_KEYS
 from gearlake.session import scratch_dir, use_utc
@@ -378,8 +381,6 @@ def ingest_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     Pages are extracted once for all days (the extraction of a page does not depend on the warehouse);
     each day's run then loads that day's records.
     """
-    import datetime as dt
-
     wh = warehouse_of(spark, sf_dir, "run-audit")
     pages = table_of(spark, sf_dir, "detail_pages")
     located = extract.located_detail_pages(pages)
@@ -397,3 +398,64 @@ def ingest_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     finally:
         records.unpersist()
     return wh.read("audit", "ingest_runs")
+
+
+# Graph, search and models -------------------------------------------------------------------------
+
+DEFAULT_QUERY = "alternator toyota"
+
+
+def similar_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.connected_components(graph.similar_edges(silver_similar(spark, sf_dir)))
+
+
+def similar_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.pagerank(graph.similar_edges(silver_similar(spark, sf_dir)))
+
+
+def text_search(spark: SparkSession, sf_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
+    return search.text_search(silver_parts(spark, sf_dir), query, k)
+
+
+def recommend_similar(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    return search.recommend_similar(silver_parts(spark, sf_dir), k)
+
+
+def predict_price(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    feats = ml.price_features(s["parts"], s["prices"], s["images"], s["reviews"],
+                              table_of(spark, sf_dir, "vehicle_generations"))
+    return ml.predict_price(feats)
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    s = silver_of(spark, sf_dir)
+    return ml.feature_drift(s["parts"], s["prices"], s["images"])
+
+
+# Warehouse modelling and SQL ----------------------------------------------------------------------
+
+def star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the star schema (facts partitioned by quarter); returns each table's row count."""
+    bronze = bronze_of(spark, sf_dir)
+    snaps = snapshots(bronze)
+    tables = star.star_schema(snaps, silver.silver_tables(snaps))
+    out = scratch_dir(spark, "star")
+    counts = []
+    for name, df in tables.items():
+        writer = df.write.partitionBy("quarter") if "quarter" in df.columns else df.write
+        writer.parquet(f"{out}/{name}")
+        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def warehouse_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Example parameterised query over the layers: current listings and mean price per make since a date."""
+    wh = warehouse_of(spark, sf_dir, "warehouse-sql")
+    pipeline.transform_silver(wh)
+    pipeline.refresh_gold(wh)
+    query = ("SELECT p.make, count(*) AS snapshots, count(DISTINCT p.ref_no) AS listings, "
+             "avg(CAST(r.current_price AS DOUBLE)) AS mean_price "
+             "FROM silver_parts p LEFT JOIN silver_prices r USING (ref_no, scraped_at) "
+             "WHERE p.scraped_at >= :since GROUP BY p.make")
+    return sql.warehouse_sql(wh, query, {"since": dt.datetime(2026, 1, 1)})

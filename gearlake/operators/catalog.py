@@ -157,7 +157,8 @@ def latest_snapshot(parts: DataFrame, prices: DataFrame, refs: DataFrame | None
     """Newest part snapshot of each requested reference with its price; unknown references give no row."""
     latest = newest_parts(_requested(parts, refs), LATEST_COLUMNS)
     return latest.join(_requested(prices, refs), ["ref_no", "scraped_at"], "left").select(
-        *LATEST_COLUMNS, *PRICE_FIELDS)
+        *LATEST_COLUMNS, "currency", "current_price", "original_price", "you_save_amount", "you_save_percent",
+        "is_bargain")
 
 
 DETAIL_PART_COLUMNS = ["ref_no", "scraped_at", "url", "title", "make", "model", "condition", "product_name",

@@ -459,3 +459,11 @@ def warehouse_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
              "FROM silver_parts p LEFT JOIN silver_prices r USING (ref_no, scraped_at) "
              "WHERE p.scraped_at >= :since GROUP BY p.make")
     return sql.warehouse_sql(wh, query, {"since": dt.datetime(2026, 1, 1)})
+
+
+def warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tables of a warehouse derived from the bronze table, with their row counts."""
+    wh = warehouse_of(spark, sf_dir, "warehouse-tables")
+    pipeline.transform_silver(wh)
+    pipeline.refresh_gold(wh)
+    return sql.table_counts(wh)

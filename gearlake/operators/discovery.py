@@ -50,7 +50,9 @@ def frontier(search_pages: DataFrame, bronze: DataFrame, max_pages: int = 1) ->
               .when(~F.col("has_rows"), F.lit("empty")).when(F.col("_new_links") == 0, F.lit("nothing_new")))
     # The walk ends before a bad page, or right after a page without new links.
     end = F.when(reason == "nothing_new", F.col("page_no")).otherwise(F.col("page_no") - 1)
-    stops = pages.where(reason.isNotNull()).select("crawl_id", F.struct(end.alias("walked"), reason.alias("reason")).alias("s"))
+    # A page without new links ends the walk before the next page's status is ever looked at.
+    stops = pages.where(reason.isNotNull()).select(
+        "crawl_id", F.struct(end.alias("walked"), F.col("page_no"), reason.alias("reason")).alias("s"))
     first_stop = stops.groupBy("crawl_id").agg(F.min("s").alias("s"))
     walk = (crawls.join(first_stop, "crawl_id", "left")
             .select("crawl_id", F.coalesce(F.col("s.walked"), F.lit(max_pages)).cast("int").alias("pages_walked"),

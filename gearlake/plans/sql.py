@@ -42,3 +42,9 @@ def warehouse_sql(wh: Warehouse, sql: str, params: dict | None = None, scalar: b
         row = df.first()
         return None if row is None else row[0]
     return df
+
+
+def table_counts(wh: Warehouse) -> DataFrame:
+    """Every table of the three layers with its current row count."""
+    rows = [(layer, name, wh.spark.table(view).count()) for layer, name, view in register_layers(wh)]
+    return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

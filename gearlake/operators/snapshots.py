@@ -7,7 +7,7 @@ children included. The JSON document is parsed once, after that choice, with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearlake.schemas import DOCUMENT_TEXT
@@ -27,9 +27,20 @@ def choose_snapshots(bronze: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
+def parse_once(df: DataFrame, value: Column, into: str) -> DataFrame:
+    """Add ``value`` as column ``into``, evaluated exactly once per row.
+
+    The value is produced by a one-element ``explode`` (a Generate node). Filters and projections above it
+    then refer to the column instead of inlining the expression: without the barrier, a filter on a
+    derived field is pushed down by substituting the whole expression, and a JSON parse referenced by
+    many fields would run once per field.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(into))
+
+
 def parse_document(df: DataFrame, column: str = "raw_json", into: str = "doc") -> DataFrame:
     """Parse a listing document column with the text schema (all scalars kept as their JSON text)."""
-    return df.withColumn(into, F.from_json(F.col(column), DOCUMENT_TEXT))
+    return parse_once(df, F.from_json(F.col(column), DOCUMENT_TEXT), into)
 
 
 def snapshots(bronze: DataFrame) -> DataFrame:

@@ -43,9 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     test session) a fresh folder is created and registered.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="gearlake-ckpt-")
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="gearlake-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

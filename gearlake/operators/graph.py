@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds
         .distinct().checkpoint()
     labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = labels.checkpoint()
+    held: list[DataFrame] = []
     for i in range(max_rounds):
         spread = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")) \
             .agg(F.min("label").alias("nb"))
@@ -41,6 +42,9 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds
                        "label"))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
         changed = new.where(F.col("new") < F.col("label")).count()
+        for old in held:
+            old.unpersist()
+        held = [new]
         labels = new.select("node", F.col("new").alias("label"))
         if changed == 0:
             break
@@ -62,6 +66,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     ranks = nodes.select("node", "deg", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     edges_deg = e.join(out_deg.withColumnRenamed("node", "src"), "src").checkpoint()
+    held: list[DataFrame] = []
     for i in range(max_rounds):
         contrib = (edges_deg.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("c")))
@@ -71,6 +76,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
         stats = new.agg(F.max(F.abs(F.col("new") - F.col("rank")) / F.col("new")).alias("d"),
                         F.sum(F.when(F.col("deg").isNull(), F.col("new"))).alias("dangling")).first()
+        for old in held:
+            old.unpersist()
+        held = [new]
         dangling = stats["dangling"] or 0.0
         ranks = new.select("node", "deg", F.col("new").alias("rank"))
         if stats["d"] is not None and stats["d"] < tol:

@@ -37,7 +37,7 @@ def text_search(parts: DataFrame, query: str, k: int = 10, k1: float = 1.2, b: f
 
 def tfidf_vectors(parts: DataFrame) -> DataFrame:
     """Sparse TF-IDF weights ``(ref_no, make, t, w)`` and norms of current listings."""
-    docs = _documents(parts).cache()
+    docs = _documents(parts)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     tf = docs.select("ref_no", "make", F.explode("toks").alias("t")).groupBy("ref_no", "make", "t") \
         .agg(F.count(F.lit(1)).cast("double").alias("tf"))
@@ -53,7 +53,7 @@ def recommend_similar(parts: DataFrame, k: int = 5, tables: int = 24, bits: int
     bits of its vector's projections (hyperplane entries are +-1 from a hash of token and bit), and only
     listings sharing a make and a signature are compared; scores of candidates are exact cosines.
     """
-    w = tfidf_vectors(parts).where(F.col("make").isNotNull()).cache()
+    w = tfidf_vectors(parts).where(F.col("make").isNotNull())
     norms = w.groupBy("ref_no").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     nbits = tables * bits
     proj = (w.select("ref_no", "make", "t", "w", F.explode(F.sequence(F.lit(0), F.lit(nbits - 1))).alias("j"))

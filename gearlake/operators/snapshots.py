@@ -7,24 +7,41 @@ children included. The JSON document is parsed once, after that choice, with the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.schemas import DOCUMENT_TEXT
 
 
-def choose_snapshots(bronze: DataFrame) -> DataFrame:
+# Above this many shadowed rows the anti-join is left to the planner (sort-merge) instead of a broadcast.
+BROADCAST_ROWS = 2_000_000
+
+
+def choose_snapshots(bronze: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One bronze row per ``(ref_no, scraped_at)``: the lowest ``source_key``; NULL references excluded.
 
-    ``row_number() == 1`` becomes a WindowGroupLimit, so repeats are cut to one row per key on the map side
-    before the shuffle on ``(ref_no, scraped_at)``. The key includes the scrape instant, so a listing with a
-    huge number of snapshots still spreads over many partitions.
+    Rows sharing a snapshot key are rare, so the rows to drop ("shadowed" rows) are found from the three
+    narrow key columns alone (a partial aggregate), and bronze itself is never shuffled for this: with no
+    shadowed rows it passes through unchanged; with few, they are broadcast (their count is checked first)
+    into an anti-join; only beyond ``broadcast_rows`` is a sort-merge anti-join used.
     """
-    w = Window.partitionBy("ref_no", "scraped_at").orderBy(F.col("source_key").asc())
-    return (bronze.where(F.col("ref_no").isNotNull())
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .drop("_rn"))
+    keyed = bronze.where(F.col("ref_no").isNotNull())
+    shadowed = shadowed_keys(keyed)
+    n = shadowed.count()
+    if n == 0:
+        return keyed
+    small = F.broadcast(shadowed) if n <= broadcast_rows else shadowed
+    return keyed.join(small, "source_key", "left_anti")
+
+
+def shadowed_keys(keyed: DataFrame) -> DataFrame:
+    """``source_key`` of rows whose ``(ref_no, scraped_at)`` also has a row with a lower key."""
+    k = keyed.select("ref_no", "scraped_at", "source_key")
+    groups = (k.groupBy("ref_no", "scraped_at")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("source_key").alias("_keep"))
+              .where(F.col("_n") > 1))
+    return (k.join(groups, ["ref_no", "scraped_at"]).where(F.col("source_key") != F.col("_keep"))
+            .select("source_key"))
 
 
 def parse_once(df: DataFrame, value: Column, into: str) -> DataFrame:

@@ -18,9 +18,12 @@ DEFAULT_CONF = {
 }
 
 
-def make_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "gearlake") -> SparkSession:
+def make_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "gearlake",
+                 driver_memory: str | None = None) -> SparkSession:
     """Build a session with the warehouse defaults (used by tests and command-line runs)."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

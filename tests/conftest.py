@@ -12,7 +12,7 @@ from gearlake.session import make_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = make_session("local[4]", shuffle_partitions=8, app_name="gearlake-tests")
+    session = make_session("local[4]", shuffle_partitions=8, app_name="gearlake-tests", driver_memory="6g")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gearlake-test-ckpt-"))
     yield session

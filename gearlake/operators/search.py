@@ -46,22 +46,27 @@ def tfidf_vectors(parts: DataFrame) -> DataFrame:
     return w.select("ref_no", "make", "t", "w")
 
 
-def recommend_similar(parts: DataFrame, k: int = 5, tables: int = 24, bits: int = 8, seed: int = 7) -> DataFrame:
+def recommend_similar(parts: DataFrame, k: int = 5, tables: int = 48, bits: int = 8, seed: int = 7) -> DataFrame:
     """For each current listing, up to ``k`` most similar other listings of the same make by TF-IDF cosine.
 
     Candidates come from random-hyperplane LSH: each listing gets ``tables`` signatures of ``bits`` sign
-    bits of its vector's projections (hyperplane entries are +-1 from a hash of token and bit), and only
-    listings sharing a make and a signature are compared; scores of candidates are exact cosines.
+    bits of its vector's projections (hyperplane entries are +-1 from a hash of token and bit, so no
+    matrix is stored), and only listings sharing a make and a signature are compared; the scores of
+    candidates are exact cosines. With 48 tables of 8 bits, a neighbour at cosine 0.6 is found with
+    probability about 0.95.
     """
     w = tfidf_vectors(parts).where(F.col("make").isNotNull())
     norms = w.groupBy("ref_no").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     nbits = tables * bits
-    proj = (w.select("ref_no", "make", "t", "w", F.explode(F.sequence(F.lit(0), F.lit(nbits - 1))).alias("j"))
-            .withColumn("sgn", F.when(F.xxhash64("t", "j", F.lit(seed)) % 2 == 0, 1.0).otherwise(-1.0))
-            .groupBy("ref_no", "make", "j").agg(F.sum(F.col("w") * F.col("sgn")).alias("p")))
-    sig = (proj.withColumn("tbl", (F.col("j") / bits).cast("int"))
-           .groupBy("ref_no", "make", "tbl")
-           .agg(F.sum(F.when(F.col("p") >= 0, F.expr(f"shiftleft(1L, j % {bits})")).otherwise(0)).alias("code")))
+    per_doc = w.groupBy("ref_no", "make").agg(F.collect_list(F.struct("t", "w")).alias("tw"))
+    proj = per_doc.select("ref_no", "make", F.expr(
+        f"aggregate(tw, array_repeat(CAST(0.0 AS DOUBLE), {nbits}), (acc, x) -> zip_with(acc, "
+        f"transform(sequence(0, {nbits - 1}), j -> IF(xxhash64(x.t, j, {seed}) % 2 = 0, x.w, -x.w)), "
+        f"(a, b) -> a + b))").alias("p"))
+    codes = F.expr(
+        f"transform(sequence(0, {tables - 1}), i -> aggregate(sequence(0, {bits - 1}), 0L, "
+        f"(acc, b) -> acc + IF(element_at(p, i * {bits} + b + 1) >= 0, shiftleft(1L, b), 0L)))")
+    sig = proj.select("ref_no", "make", F.posexplode(codes).alias("tbl", "code"))
     a = sig.alias("a")
     c = sig.alias("c")
     pairs = (a.join(c, (F.col("a.make") == F.col("c.make")) & (F.col("a.tbl") == F.col("c.tbl"))

@@ -95,8 +95,11 @@ def inventory_top(parts: DataFrame, k: int = 10) -> DataFrame:
         *[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("make", "model", "product_name")]
     )).alias("d")).select("d.*").where(F.col("value").isNotNull())
     counts = dims.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("listings"))
+    # Dense ranks depend only on the distinct count levels, far fewer than the distinct values.
     w = Window.partitionBy("dimension").orderBy(F.col("listings").desc())
-    return counts.withColumn("rank", F.dense_rank().over(w).cast("int")).where(F.col("rank") <= k)
+    levels = (counts.select("dimension", "listings").distinct()
+              .withColumn("rank", F.dense_rank().over(w).cast("int")).where(F.col("rank") <= k))
+    return counts.join(levels, ["dimension", "listings"]).select("dimension", "value", "listings", "rank")
 
 
 def product_drilldown(parts: DataFrame, prices: DataFrame) -> DataFrame:

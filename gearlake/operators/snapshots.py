@@ -20,28 +20,24 @@ BROADCAST_ROWS = 2_000_000
 def choose_snapshots(bronze: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One bronze row per ``(ref_no, scraped_at)``: the lowest ``source_key``; NULL references excluded.
 
-    Rows sharing a snapshot key are rare, so the rows to drop ("shadowed" rows) are found from the three
-    narrow key columns alone (a partial aggregate), and bronze itself is never shuffled for this: with no
-    shadowed rows it passes through unchanged; with few, they are broadcast (their count is checked first)
-    into an anti-join; only beyond ``broadcast_rows`` is a sort-merge anti-join used.
+    Rows sharing a snapshot key are rare, so they are found from the three narrow key columns alone
+    (one partial aggregate and one count), and bronze itself is never shuffled for this: with no shared
+    keys it passes through unchanged; otherwise the shared keys, and then the rows they shadow, are
+    broadcast (their sizes are known from the count) into a join and an anti-join. Only beyond
+    ``broadcast_rows`` are these left to the planner's sort-merge joins.
     """
     keyed = bronze.where(F.col("ref_no").isNotNull())
-    shadowed = shadowed_keys(keyed)
-    n = shadowed.count()
-    if n == 0:
-        return keyed
-    small = F.broadcast(shadowed) if n <= broadcast_rows else shadowed
-    return keyed.join(small, "source_key", "left_anti")
-
-
-def shadowed_keys(keyed: DataFrame) -> DataFrame:
-    """``source_key`` of rows whose ``(ref_no, scraped_at)`` also has a row with a lower key."""
     k = keyed.select("ref_no", "scraped_at", "source_key")
     groups = (k.groupBy("ref_no", "scraped_at")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("source_key").alias("_keep"))
               .where(F.col("_n") > 1))
-    return (k.join(groups, ["ref_no", "scraped_at"]).where(F.col("source_key") != F.col("_keep"))
-            .select("source_key"))
+    stats = groups.agg(F.count(F.lit(1)).alias("groups"), F.sum("_n").alias("rows")).first()
+    if not stats["groups"]:
+        return keyed
+    small = stats["rows"] <= broadcast_rows
+    shadowed = (k.join(F.broadcast(groups) if small else groups, ["ref_no", "scraped_at"])
+                .where(F.col("source_key") != F.col("_keep")).select("source_key"))
+    return keyed.join(F.broadcast(shadowed) if small else shadowed, "source_key", "left_anti")
 
 
 def parse_once(df: DataFrame, value: Column, into: str) -> DataFrame:
@@ -56,8 +52,13 @@ def parse_once(df: DataFrame, value: Column, into: str) -> DataFrame:
 
 
 def parse_document(df: DataFrame, column: str = "raw_json", into: str = "doc") -> DataFrame:
-    """Parse a listing document column with the text schema (all scalars kept as their JSON text)."""
-    return parse_once(df, F.from_json(F.col(column), DOCUMENT_TEXT), into)
+    """Parse a listing document column with the text schema (all scalars kept as their JSON text).
+
+    The parse stays an ordinary projection so that Catalyst can prune it to the fields a query reads;
+    filters on parsed fields are rare here. (Validation, which filters on checks over many fields, parses
+    behind :func:`parse_once` instead.)
+    """
+    return df.withColumn(into, F.from_json(F.col(column), DOCUMENT_TEXT))
 
 
 def snapshots(bronze: DataFrame) -> DataFrame:

@@ -46,27 +46,63 @@ def tfidf_vectors(parts: DataFrame) -> DataFrame:
     return w.select("ref_no", "make", "t", "w")
 
 
+def lsh_signatures(w: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
+    """``(ref_no, make, tbl, code)``: per listing, ``tables`` codes of ``bits`` random-hyperplane sign bits.
+
+    The rows of one listing are co-located and contiguous (repartition and sort by ``ref_no``); each task
+    then projects its listings with numpy, drawing every token's +-1 hyperplane entries from a generator
+    seeded by the token's hash, so no hyperplane matrix is stored or shipped.
+    """
+    nbits = tables * bits
+    rows = (w.select("ref_no", "make", F.xxhash64("t", F.lit(seed)).alias("th"), F.col("w").cast("double"))
+            .repartition("ref_no").sortWithinPartitions("ref_no"))
+
+    def project(pdf):
+        import numpy as np
+        import pandas as pd
+
+        hashes, inverse = np.unique(pdf["th"].to_numpy(), return_inverse=True)
+        signs = np.stack([np.random.default_rng(int(h) % (1 << 63)).integers(0, 2, nbits, dtype=np.int8)
+                          for h in hashes]).astype(np.float32) * 2 - 1
+        docs, doc_idx = np.unique(pdf["ref_no"].to_numpy(), return_index=False, return_inverse=True)
+        proj = np.zeros((len(docs), nbits), dtype=np.float64)
+        np.add.at(proj, doc_idx, signs[inverse] * pdf["w"].to_numpy()[:, None])
+        weights = (1 << np.arange(bits)).astype(np.int64)
+        codes = ((proj >= 0).reshape(len(docs), tables, bits) * weights).sum(axis=2)
+        makes = pdf.groupby("ref_no", sort=True)["make"].first().reindex(docs).to_numpy()
+        return pd.DataFrame({"ref_no": docs, "make": makes, "codes": [list(map(int, c)) for c in codes]})
+
+    def run(batches):
+        import pandas as pd
+
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf["ref_no"].iloc[-1]
+            carry = pdf[pdf["ref_no"] == last]
+            done = pdf[pdf["ref_no"] != last]
+            if len(done):
+                yield project(done)
+        if carry is not None and len(carry):
+            yield project(carry)
+
+    codes = rows.mapInPandas(run, "ref_no string, make string, codes array<bigint>")
+    return codes.select("ref_no", "make", F.posexplode("codes").alias("tbl", "code"))
+
+
 def recommend_similar(parts: DataFrame, k: int = 5, tables: int = 48, bits: int = 8, seed: int = 7) -> DataFrame:
     """For each current listing, up to ``k`` most similar other listings of the same make by TF-IDF cosine.
 
-    Candidates come from random-hyperplane LSH: each listing gets ``tables`` signatures of ``bits`` sign
-    bits of its vector's projections (hyperplane entries are +-1 from a hash of token and bit, so no
-    matrix is stored), and only listings sharing a make and a signature are compared; the scores of
-    candidates are exact cosines. With 48 tables of 8 bits, a neighbour at cosine 0.6 is found with
+    Candidates come from random-hyperplane LSH (:func:`lsh_signatures`): only listings sharing a make and
+    one of ``tables`` signatures are compared, and the scores of candidates are exact cosines. With 48 tables of 8 bits, a neighbour at cosine 0.6 is found with
     probability about 0.95.
     """
     w = tfidf_vectors(parts).where(F.col("make").isNotNull())
     norms = w.groupBy("ref_no").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    nbits = tables * bits
-    per_doc = w.groupBy("ref_no", "make").agg(F.collect_list(F.struct("t", "w")).alias("tw"))
-    proj = per_doc.select("ref_no", "make", F.expr(
-        f"aggregate(tw, array_repeat(CAST(0.0 AS DOUBLE), {nbits}), (acc, x) -> zip_with(acc, "
-        f"transform(sequence(0, {nbits - 1}), j -> IF(xxhash64(x.t, j, {seed}) % 2 = 0, x.w, -x.w)), "
-        f"(a, b) -> a + b))").alias("p"))
-    codes = F.expr(
-        f"transform(sequence(0, {tables - 1}), i -> aggregate(sequence(0, {bits - 1}), 0L, "
-        f"(acc, b) -> acc + IF(element_at(p, i * {bits} + b + 1) >= 0, shiftleft(1L, b), 0L)))")
-    sig = proj.select("ref_no", "make", F.posexplode(codes).alias("tbl", "code"))
+    sig = lsh_signatures(w, tables, bits, seed)
     a = sig.alias("a")
     c = sig.alias("c")
     pairs = (a.join(c, (F.col("a.make") == F.col("c.make")) & (F.col("a.tbl") == F.col("c.tbl"))

@@ -83,3 +83,11 @@ def test_replay_restores_exactly_the_lost_rows(spark, sf):
     for name in SILVER_TABLES:
         assert after[name] == before[name], name
     assert all(v == 0 for v in pipeline.replay_bronze(lost).values())
+
+
+def test_init_warehouse_creates_once(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="gearlake-init-"))
+    created = pipeline.init_warehouse(wh)
+    assert len(created) == 11
+    assert pipeline.init_warehouse(wh) == []
+    assert wh.read("silver", "parts").count() == 0 and wh.read("gold", "parts_summary").count() == 0

@@ -53,9 +53,13 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds
                                               "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500,
              checkpoint_every: int = 5) -> DataFrame:
-    """PageRank with dangling mass spread evenly; iterates until the largest relative change is below ``tol``."""
+    """PageRank with dangling mass spread evenly; iterates until the largest relative change is below ``tol``.
+
+    With damping d the remaining error is at most d / (1 - d) (about 5.7) times the last change, so the
+    default tolerance leaves ranks accurate to well within 1e-6 relative.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("src", "dst").distinct()

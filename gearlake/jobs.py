@@ -20,7 +20,7 @@ from gearlake.operators.snapshots import snapshots
 from gearlake.plans import pipeline, sql
 from gearlake.plans.warehouse import Warehouse
 from gearlake.schemas import BRONZE, MAPPED_SPEC_KEYS
-from gearlake.session import scratch_dir, use_utc
+from gearlake.session import checkpoint_root, scratch_dir, use_utc
 from gearlake.sources import files
 from gearlake.sources.tables import read_bronze, read_table, table_path
 
@@ -304,7 +304,9 @@ def _located(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_detail_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed listing fields per fetched page; documents go to JSON lines and failed pages to rejects."""
     pages = table_of(spark, sf_dir, "detail_pages")
-    located = extract.located_detail_pages(pages).persist()
+    checkpoint_root(spark)
+    # Pages are parsed once; the documents, rejects and the returned fields all read the stored result.
+    located = extract.located_detail_pages(pages).checkpoint()
     out = scratch_dir(spark, "extract")
     files.write_listing_json(extract.listing_documents(located), out + "/listings")
     extract.page_rejects(pages, located).write.parquet(out + "/rejects")

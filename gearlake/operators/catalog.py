@@ -125,8 +125,12 @@ def search_listings(parts: DataFrame, prices: DataFrame, images: DataFrame, sort
     return ranked.select("rank", *SUMMARY_COLUMNS, "image", "people_viewing", price_view().alias("price"))
 
 
-def search_envelope(parts: DataFrame, prices: DataFrame, page: int = 1, limit: int = 20, **filters) -> DataFrame:
-    """Total matching snapshots before paging and the page count ``ceil(total / limit)``."""
+def search_envelope(parts: DataFrame, prices: DataFrame, sort: str = "newest", page: int = 1, limit: int = 20,
+                    **filters) -> DataFrame:
+    """Total matching snapshots before paging and the page count ``ceil(total / limit)``.
+
+    It takes the same parameters as :func:`search_listings`; the order (``sort``) does not change the count.
+    """
     page, limit = check_paging(page, limit)
     matches = catalog_filter(catalog_base(parts, prices), **filters)
     total = F.count(F.lit(1))

@@ -91,3 +91,28 @@ def test_init_warehouse_creates_once(spark):
     assert len(created) == 11
     assert pipeline.init_warehouse(wh) == []
     assert wh.read("silver", "parts").count() == 0 and wh.read("gold", "parts_summary").count() == 0
+
+
+def test_batches_one_by_one_give_the_same_keys(spark, sf):
+    batches = spark.read.parquet(table_path(sf, "listing_batches"))
+    whole, split = _wh(spark, sf, "whole"), _wh(spark, sf, "split")
+    pipeline.load_bronze(whole, batches)
+    for row in batches.select("batch_id").distinct().orderBy("batch_id").collect():
+        pipeline.load_bronze(split, batches.where(F.col("batch_id") == row["batch_id"]))
+    keys = [{r[0] for r in wh.bronze().select("source_key").collect()} for wh in (whole, split)]
+    assert keys[0] == keys[1]
+
+
+def test_search_pages_are_disjoint_and_complete(spark, sf):
+    from gearlake import jobs
+    from gearlake.operators import catalog
+
+    s = jobs.silver_of(spark, sf)
+    env = catalog.search_envelope(s["parts"], s["prices"], limit=37, sort="price_asc").first()
+    seen = []
+    for page in range(1, env["pages"] + 1):
+        rows = catalog.search_listings(s["parts"], s["prices"], s["images"], sort="price_asc", page=page,
+                                       limit=37).collect()
+        assert [r["rank"] for r in rows] == list(range((page - 1) * 37 + 1, (page - 1) * 37 + 1 + len(rows)))
+        seen += [(r["ref_no"], r["scraped_at"]) for r in rows]
+    assert len(seen) == len(set(seen)) == env["total"] == s["parts"].count()

@@ -38,6 +38,8 @@ def _norm(v):
         return v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
         return tuple(_norm(x) for x in list(v))
     if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:

@@ -75,7 +75,7 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
 
 def normal_lines(text: Column) -> Column:
     """A text in lower case with digits as 0 and single spaces; its lines are compared in this form."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), "[ \\t\\x0b\\f\\r]+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), "[ \\t\\x0b\\f\\r]{2,}|[\\t\\x0b\\f\\r]", " ")
 
 
 def line_keys(text: Column) -> Column:
@@ -89,15 +89,15 @@ def common_lines(docs: DataFrame, min_documents: int, min_share: float) -> DataF
 
     Documents are told apart by their longest line. ``docs`` has the columns host and text.
     """
-    keyed = once(docs.select("host", "text"), lines=F.array_distinct(line_keys(F.col("text")))).select(
-        "host", F.array_max(F.transform("lines", lambda x: F.struct(x["size"], x["hash"])))["hash"].alias("document"),
-        F.col("lines.hash").alias("hashes"))
-    found = keyed.select("host", "document", F.explode("hashes").alias("hash")).distinct() \
-        .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
-    hosts = keyed.where("document is not null").select("host", "document").distinct() \
-        .groupBy("host").agg(F.count(F.lit(1)).alias("total"))
-    # Lines under the fixed limit go first, so that little is joined.
-    return found.where(F.col("n") >= min_documents).join(hosts, "host") \
+    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["size"], x["hash"])))["hash"]
+    # A NULL among a document's hashes stands for the document, so that one pass counts both.
+    hashes = F.concat(F.array_distinct(F.col("lines.hash")), F.array(F.lit(None).cast("long")))
+    counts = saved(once(docs.select("host", "text"), lines=line_keys(F.col("text"))).where(F.size("lines") > 0)
+                   .select("host", longest.alias("document"), F.explode(hashes).alias("hash")).distinct()
+                   .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents),
+                   "line-counts")
+    total = counts.where("hash is null").select("host", F.col("n").alias("total"))
+    return counts.where("hash is not null").join(total, "host") \
         .where(F.col("n") >= min_share * F.col("total")).select("host", "hash")
 
 

@@ -43,14 +43,14 @@ class Rule:
 
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
-    Rule("hex", r"[0-9a-f]+", 0, 16),
+    Rule("access", r"AKIA[A-Z0-9]{14,}"),
+    Rule("hex", r"[0-9a-f]{16,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
-    Rule("maps", r"AIza[A-Za-z0-9_-]+", 0, 39),
-    Rule("payment", r"sk_live_[A-Za-z0-9]+", 0, 24),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{15,}"),
+    Rule("maps", r"AIza[A-Za-z0-9_-]{35,}"),
+    Rule("payment", r"sk_live_[A-Za-z0-9]{16,}"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 
 

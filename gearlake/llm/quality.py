@@ -138,7 +138,7 @@ def clean_documents(docs: DataFrame, min_documents: int = 50, min_share: float =
     kept = saved(judge_documents(docs, min_documents, min_share, min_left).where("kept").groupBy("doc_id").agg(
         F.array_distinct(F.flatten(F.collect_list("common"))).alias("_common")), "kept-documents")
     own = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_common", F.xxhash64(F.btrim(normal_lines(x)))))
-    joined = docs.join(kept, "doc_id")
+    joined = docs.join(kept.hint("merge"), "doc_id")  # grows with the documents, so it is never broadcast
     cleaned = joined.withColumn("text", F.when(F.size("_common") == 0, F.col("text")).otherwise(F.array_join(own, "\n")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

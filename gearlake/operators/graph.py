@@ -7,6 +7,8 @@ in the session's checkpoint folder, so a lost executor recomputes at most a few
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def similar_edges(similar: DataFrame) -> DataFrame:
             .select(F.col("listing_ref_no").alias("src"), F.col("similar_ref_no").alias("dst")).distinct())
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Component of each node: the smallest node id in it (binary string order), plus component size.
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label among its
@@ -32,7 +34,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds
     labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = labels.checkpoint()
     held: list[DataFrame] = []
-    for i in range(max_rounds):
+    for i in itertools.count():
         spread = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")) \
             .agg(F.min("label").alias("nb"))
         jumped = labels.alias("l").join(labels.alias("p"), F.col("l.label") == F.col("p.node"), "left") \
@@ -53,8 +55,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds
                                               "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500,
-             checkpoint_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, checkpoint_every: int = 5) -> DataFrame:
     """PageRank with dangling mass spread evenly; iterates until the largest relative change is below ``tol``.
 
     With damping d the remaining error is at most d / (1 - d) (about 5.7) times the last change, so the
@@ -71,7 +72,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rou
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     edges_deg = e.join(out_deg.withColumnRenamed("node", "src"), "src").checkpoint()
     held: list[DataFrame] = []
-    for i in range(max_rounds):
+    for i in itertools.count():
         contrib = (edges_deg.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("c")))
         new = (ranks.join(contrib, "node", "left")

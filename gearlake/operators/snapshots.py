@@ -11,33 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.schemas import DOCUMENT_TEXT
+from gearlake.session import scratch_dir
 
-
-# Above this many shadowed rows the anti-join is left to the planner (sort-merge) instead of a broadcast.
-BROADCAST_ROWS = 2_000_000
-
-
-def choose_snapshots(bronze: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def choose_snapshots(bronze: DataFrame) -> DataFrame:
     """One bronze row per ``(ref_no, scraped_at)``: the lowest ``source_key``; NULL references excluded.
 
-    Rows sharing a snapshot key are rare, so they are found from the three narrow key columns alone
-    (one partial aggregate and one count), and bronze itself is never shuffled for this: with no shared
-    keys it passes through unchanged; otherwise the shared keys, and then the rows they shadow, are
-    broadcast (their sizes are known from the count) into a join and an anti-join. Only beyond
-    ``broadcast_rows`` are these left to the planner's sort-merge joins.
+    Rows sharing a snapshot key are rare, so the keys of the rows they shadow are found from the three narrow
+    key columns and written to the shared scratch folder. The planner then knows their real size and chooses
+    how to leave them out of bronze.
     """
     keyed = bronze.where(F.col("ref_no").isNotNull())
     k = keyed.select("ref_no", "scraped_at", "source_key")
-    groups = (k.groupBy("ref_no", "scraped_at")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("source_key").alias("_keep"))
+    groups = (k.groupBy("ref_no", "scraped_at").agg(F.count(F.lit(1)).alias("_n"), F.min("source_key").alias("_keep"))
               .where(F.col("_n") > 1))
-    stats = groups.agg(F.count(F.lit(1)).alias("groups"), F.sum("_n").alias("rows")).first()
-    if not stats["groups"]:
-        return keyed
-    small = stats["rows"] <= broadcast_rows
-    shadowed = (k.join(F.broadcast(groups) if small else groups, ["ref_no", "scraped_at"])
-                .where(F.col("source_key") != F.col("_keep")).select("source_key"))
-    return keyed.join(F.broadcast(shadowed) if small else shadowed, "source_key", "left_anti")
+    shadowed = k.join(groups, ["ref_no", "scraped_at"]).where(F.col("source_key") != F.col("_keep")).select("source_key")
+    path = scratch_dir(bronze.sparkSession, "shadowed-keys")
+    shadowed.write.parquet(path)
+    return keyed.join(bronze.sparkSession.read.schema(shadowed.schema).parquet(path), "source_key", "left_anti")
 
 
 def parse_once(df: DataFrame, value: Column, into: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 ``spark.read.format("warc")`` plans partitions of whole files. A task parses each record's header first. Filters
 on header columns reach the reader, which seeks past the block of a record that fails them; with the option
-``payload`` set to false it reads no payload at all. ``df.write.format("warc")`` writes uncompressed archives:
-tasks write under temporary names, and only the files of successful tasks get their final ones.
+``payload`` set to false it reads no payload at all. ``df.write.format("warc")`` writes each record as a gzip member
+of its own that tells its size, so that readers can seek past it; plain archives and members without a size are read
+too. Tasks write under temporary names, and only the files of successful tasks get their final ones.
 
 Files are opened through pyarrow, so paths may name any store that it knows, such as local or object storage.
 """
@@ -11,8 +12,10 @@ Files are opened through pyarrow, so paths may name any store that it knows, suc
 from __future__ import annotations
 
 import io
+import struct
 import sys
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -34,7 +37,7 @@ SCHEMA = ("record_type string, record_id string, target_uri string, date string,
 HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri", "date": "warc-date",
            "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
 PARTITION_BYTES = 128 << 20
-FILE_BYTES = 512 << 20
+FILE_BYTES = 128 << 20
 BATCH_BYTES = 16 << 20
 
 
@@ -68,6 +71,51 @@ def read_headers(file: io.BufferedReader) -> dict[str, str] | None:
     return fields
 
 
+class Member(io.RawIOBase):
+    """The gzip member that starts at a file's position, unpacked only as far as it is read."""
+
+    def __init__(self, file: io.BufferedReader):
+        self.file, self.start, self.unzip, self.at = file, file.tell(), zlib.decompressobj(31), 0
+        head = file.read(24)
+        file.seek(self.start)
+        sized = head[3:4] == b"\4" and head[10:16] == struct.pack("<H2sH", 12, b"sl", 8)
+        self.size = struct.unpack("<I", head[16:20])[0] if sized else None
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.at
+
+    def readinto(self, buffer) -> int:
+        data = b""
+        while not data and not self.unzip.eof:
+            packed = self.unzip.unconsumed_tail or self.file.read(1 << 14)
+            data = self.unzip.decompress(packed, len(buffer))
+            if not data and not packed and not self.unzip.eof:
+                raise EOFError("the archive ends within a record")
+        buffer[:len(data)] = data
+        self.at += len(data)
+        return len(data)
+
+    def skip(self) -> None:
+        """Move the file to the end of the member."""
+        if self.size is None:
+            while self.read(1 << 20):
+                pass
+            self.file.seek(-len(self.unzip.unused_data), io.SEEK_CUR)
+        else:
+            self.file.seek(self.start + self.size)
+
+
+def packed_member(record: bytes) -> bytes:
+    """A record as a gzip member; the extra field ``sl`` holds its packed and unpacked size."""
+    squeeze = zlib.compressobj(wbits=-15)
+    body = squeeze.compress(record) + squeeze.flush()
+    sizes = struct.pack("<H2sHII", 12, b"sl", 8, 24 + len(body) + 8, len(record))
+    return b"\x1f\x8b\x08\x04" + bytes(5) + b"\xff" + sizes + body + struct.pack("<II", zlib.crc32(record), len(record))
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, payload: bool):
         self.path, self.payload, self.tests = path, payload, []
@@ -83,7 +131,7 @@ class WarcReader(DataSourceReader):
         store, path = store_of(self.path)
         found, size = [Files([])], 0
         for info in sorted(store.get_file_info(pafs.FileSelector(path)), key=lambda i: i.path):
-            if info.is_file and info.base_name.endswith(".warc"):
+            if info.is_file and info.base_name.endswith((".warc", ".warc.gz")):
                 if size and size + info.size > PARTITION_BYTES:
                     found.append(Files([]))
                     size = 0
@@ -99,22 +147,39 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
+    def record(self, file: io.BufferedReader, fields: dict[str, str]) -> dict | None:
+        """The record whose header has been read, or None if a filter rejects it; what follows may stay unread."""
+        end = file.tell() + int(fields["content-length"])
+        record = {name: fields.get(header) for name, header in HEADERS.items()}
+        for name in ("record_id", "refers_to"):
+            record[name] = record[name] and record[name].strip("<>")
+        record["payload_digest"] = record["payload_digest"] and record["payload_digest"].removeprefix("sha1:")
+        if not self.passes(record):
+            return None
+        length = end - file.tell()
+        if fields.get("content-type", "").startswith("application/http"):
+            # A revisit keeps the response's own header, which tells the length of the payload that it lacks.
+            length = int((read_headers(file) or {}).get("content-length", end - file.tell()))
+        record["payload_bytes"] = length
+        record["payload"] = file.read(end - file.tell()) if self.payload and record["record_type"] != "revisit" else None
+        return record
+
     def records(self, file: io.BufferedReader) -> Iterator[dict]:
-        while (fields := read_headers(file)) is not None:
-            end = file.tell() + int(fields["content-length"])
-            record = {name: fields.get(header) for name, header in HEADERS.items()}
-            for name in ("record_id", "refers_to"):
-                record[name] = record[name] and record[name].strip("<>")
-            record["payload_digest"] = record["payload_digest"] and record["payload_digest"].removeprefix("sha1:")
-            if self.passes(record):
-                length = end - file.tell()
-                if fields.get("content-type", "").startswith("application/http"):
-                    # A revisit keeps the response's own header, which tells the length of the payload that it lacks.
-                    length = int((read_headers(file) or {}).get("content-length", end - file.tell()))
-                record["payload_bytes"] = length
-                record["payload"] = file.read(end - file.tell()) if self.payload and record["record_type"] != "revisit" else None
+        while start := file.peek(2)[:2]:
+            if start == b"\x1f\x8b":
+                member = Member(file)
+                unpacked = io.BufferedReader(member, 1 << 12)
+                fields = read_headers(unpacked)
+                record = fields and self.record(unpacked, fields)
+                member.skip()
+            elif (fields := read_headers(file)) is not None:
+                end = file.tell() + int(fields["content-length"])
+                record = self.record(file, fields)
+                file.seek(end)
+            else:
+                return
+            if record:
                 yield record
-            file.seek(end)
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string()))
@@ -160,9 +225,9 @@ class WarcWriter(DataSourceWriter):
             if file is None or file.tell() > FILE_BYTES:
                 if file is not None:
                     file.close()
-                paths.append(f"{folder}/{uuid.uuid4().hex}.warc.unfinished")
+                paths.append(f"{folder}/{uuid.uuid4().hex}.warc.gz.unfinished")
                 file = store.open_output_stream(paths[-1])
-            file.write(record_bytes(row, self.now))
+            file.write(packed_member(record_bytes(row, self.now)))
         if file is not None:
             file.close()
         return Written(paths)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
+import pathlib
 import zlib
 from array import array
 
@@ -202,6 +204,20 @@ def test_archives(spark):
     assert {(r.record_id, r.payload) for r in only.collect()} == {("urn:page:1", None), ("urn:page:3", None)}
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://a.org", f"page {i} " * 5000) for i in range(5)],
+                                  "page_id long, url string, html string")
+    folder = pathlib.Path(warc.store_of(warc.archive_pages(pages))[1])
+    whole = b"".join(gzip.decompress(f.read_bytes()) for f in folder.glob("*.warc.gz"))
+    records = [b"WARC/1.1" + r for r in whole.split(b"WARC/1.1")[1:]]
+    (tmp_path / "plain.warc").write_bytes(whole)
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = spark.read.format("warc").load(str(tmp_path)).where("record_id <> 'urn:page:3'").collect()
+    assert sorted(bytes(r.payload).decode() for r in found) == sorted(f"page {i} " * 5000 for i in (0, 1, 2, 4) * 2)
+    few = spark.read.format("warc").option("payload", "false").load(str(tmp_path)).where("record_id = 'urn:page:3'")
+    assert [(r.payload_bytes, r.payload) for r in few.collect()] == [(35000, None)] * 2
+
+
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     for found in (packing.pack_documents(none, vocabulary), simhash.near_duplicates(none), quality.judge_documents(none),

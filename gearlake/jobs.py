@@ -359,7 +359,7 @@ def discover_new_listings(spark: SparkSession, sf_dir: str, max_pages: int = 1)
 def _page_records(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Listing records extracted from fetched pages; failed pages are kept in the warehouse's rejects."""
     located = extract.located_detail_pages(pages)
-    wh.append("quarantine", "page_rejects", extract.page_rejects(pages, located))
+    wh.append_new("quarantine", "page_rejects", extract.page_rejects(pages, located), ["url", "fetched_at", "reason"])
     return extract.listing_documents(located).select("record")
 
 
@@ -386,7 +386,7 @@ def ingest_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = warehouse_of(spark, sf_dir, "run-audit")
     pages = table_of(spark, sf_dir, "detail_pages")
     located = extract.located_detail_pages(pages)
-    wh.append("quarantine", "page_rejects", extract.page_rejects(pages, located))
+    wh.append_new("quarantine", "page_rejects", extract.page_rejects(pages, located), ["url", "fetched_at", "reason"])
     records = (extract.listing_documents(located).select(F.to_date("scraped_at").alias("_day"), "record")
                .persist(StorageLevel.MEMORY_AND_DISK))
     days = [r["_day"] for r in pages.select(F.to_date("fetched_at").alias("_day")).distinct().orderBy("_day").collect()]

@@ -46,8 +46,8 @@ def test_rerun_writes_nothing(spark, sf):
     recs = _records(spark, sf)
     first = pipeline.run_elt(wh, recs)
     second = pipeline.run_elt(wh, recs)
-    assert first["listings_raw"] > 0 and first["parts"] > 0
-    assert all(second[t] == 0 for t in ["listings_raw", *SILVER_TABLES])
+    assert first["bronze"] > 0 and first["parts"] > 0
+    assert all(second[t] == 0 for t in ["bronze", *SILVER_TABLES])
     assert all(second[t] == first[t] for t in GOLD_TABLES)
 
 

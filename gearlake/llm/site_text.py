@@ -155,11 +155,11 @@ def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.4) ->
     parsed = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
         _blocks, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, "
                  "blocks array<struct<text:string,around:array<bigint>>>")
-    held = saved(parsed.withColumns({"host": host, "row": F.monotonically_increasing_id()}), "page-blocks")
-    template = saved(template_elements(held, min_pages, min_share), "templates")
-    hits = held.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("hash")) \
-        .join(template, ["host", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("gone"))
+    held = saved(parsed.withColumn("host", host), "page-blocks")
+    # A host's list is at most 1 / min_share times as long as its average page has elements.
+    gone = saved(template_elements(held, min_pages, min_share).groupBy("host").agg(
+        F.collect_list("hash").alias("gone")), "templates")
     own = F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(
         F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.col("gone"))))
-    return held.join(hits, "row", "left").select("page_id", "url", F.array_join(own["text"], "\n").alias("text")) \
+    return held.join(gone, "host", "left").select("page_id", "url", F.array_join(own["text"], "\n").alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))

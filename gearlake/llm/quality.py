@@ -2,7 +2,7 @@
 
 Rules on the text alone count its words, repeated lines and repeated word triples. The rule on the corpus
 hashes normalised lines, counts the distinct documents of each host that have them, removes the lines above a
-limit and rejects documents of which too little is left. Copies of a document share their longest line and
+limit and rejects documents of which too little is left. Documents with the same normalised lines are copies and
 count as one document, so that copies don't turn each other's lines into boilerplate.
 
 All work stays in Spark expressions. Texts are read twice, for the counts and for the verdicts; only line
@@ -87,13 +87,13 @@ def line_keys(text: Column) -> Column:
 def common_lines(docs: DataFrame, min_documents: int, min_share: float) -> DataFrame:
     """``(host, hash)`` of lines in at least ``min_documents`` and ``min_share`` of the host's distinct documents.
 
-    Documents are told apart by their longest line. ``docs`` has the columns host and text.
+    Documents are told apart by all their lines, since any single one may be shared. ``docs`` has the columns host
+    and text.
     """
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["size"], x["hash"])))["hash"]
     # A NULL among a document's hashes stands for the document, so that one pass counts both.
     hashes = F.concat(F.array_distinct(F.col("lines.hash")), F.array(F.lit(None).cast("long")))
     counts = saved(once(docs.select("host", "text"), lines=line_keys(F.col("text"))).where(F.size("lines") > 0)
-                   .select("host", longest.alias("document"), F.explode(hashes).alias("hash")).distinct()
+                   .select("host", F.xxhash64("lines").alias("document"), F.explode(hashes).alias("hash")).distinct()
                    .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents),
                    "line-counts")
     total = counts.where("hash is null").select("host", F.col("n").alias("total"))

@@ -172,7 +172,8 @@ def near_embeddings(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     valid = rows.where("vec_id is not null and embedding is not null")
-    sample = [v for v in (unit_vector(r["embedding"]) for r in valid.limit(SAMPLE).collect()) if v is not None]
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    sample = [unit_vector(r["embedding"]) for r in valid.where(usable).limit(SAMPLE).collect()]
     centres = choose_centres(sample, max(4, min(SAMPLE, valid.count() // CELL)))
     vectors = saved(valid.mapInPandas(functools.partial(_assigned, centres=centres),
                                       "vec_id long, vector binary, cell int, far double"), "unit-vectors")

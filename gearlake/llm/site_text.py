@@ -5,8 +5,9 @@ tag, class and everything inside. Spark counts on how many pages of a host each
 recur on a large share of a host's pages belong to its template, and the blocks inside them are deleted.
 Pages with the same longest block are copies and count as one, so a republished article is no template.
 
-Parts that HTML itself marks as no main text, such as menus, footers, forms and scripts, go first. Where a page
-has an article or main element, only text inside it counts.
+Parts that HTML itself marks as no main text, such as menus, footers, forms and scripts, go first, and so do
+elements whose class, id or role names such a part, unless they hold the page's article or main element. Where a
+page has such an element, only text inside it counts.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 NO_TEXT = frozenset("head nav footer aside form button select dialog menu audio video canvas".split())
-# Words in the class, id or role of elements that hold no main text.
-NO_TEXT_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
+# Classes, ids and roles of elements that hold no main text.
+NO_TEXT_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
                           "disqus footer menu modal nav navbar navigation newsletter notice popup promo related share "
                           "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 # A start tag of the key ends an open element of these kinds.
@@ -51,13 +52,24 @@ ENDS |= dict.fromkeys("address article aside blockquote div dl fieldset figure f
 
 
 class Element:
-    __slots__ = ("tag", "parent", "inside", "main", "hidden", "hash")
+    __slots__ = ("tag", "parent", "inside", "main", "hidden", "named", "hash")
 
     def __init__(self, tag: str, words: str, parent: Element | None):
         self.tag, self.parent, self.inside, self.hash = tag, parent, [tag, words], 0
         self.main = tag in ("article", "main") or parent is not None and parent.main
-        self.hidden = parent is not None and parent.hidden or tag in NO_TEXT or tag == "header" and not self.main or \
-            tag not in ("html", "body") and not NO_TEXT_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+        self.hidden = parent is not None and parent.hidden or tag in NO_TEXT or tag == "header" and not self.main
+        self.named = tag not in ("html", "body") and not NO_TEXT_NAMES.isdisjoint(re.split(r"[\s\"']+", words))
+        if tag in ("article", "main") and not any(e.tag == "article" for e in self.outer()):  # in an article, it's a comment
+            self.named = False
+            for e in self.outer():
+                e.named = False
+
+    def outer(self) -> Iterator[Element]:
+        """The elements around this one, the innermost first."""
+        e = self.parent
+        while e is not None:
+            yield e
+            e = e.parent
 
     def close(self) -> None:
         self.hash = xxhash.xxh64_intdigest("\0".join(self.inside).encode("utf-8", "surrogatepass")) - (1 << 63)
@@ -111,6 +123,7 @@ def text_blocks(html: str) -> list[tuple[str, list[int]]]:
     flush()
     while here.parent is not None:
         close()
+    found = [(block, e) for block, e in found if not e.named and not any(o.named for o in e.outer())]
     if any(e.main for _, e in found):
         found = [(block, e) for block, e in found if e.main]
 

@@ -1,10 +1,12 @@
-"""Licence scans: an exact set-similarity join between the lines of all documents and licence notices.
+"""Licence scans: an exact set-similarity join between blocks of all documents and licence notices.
 
-A line contains a notice if it has at least a threshold share of the notice's distinct words. The join
-finds every such pair. Words are ordered by how many documents have them, rarest first, so that a short
-prefix of each side must share a word: only lines and notices that do are compared (prefix filter), and of
-those only pairs with enough words in the line (length filter) and enough words left after the shared one
-(positional filter). Words that are in no notice can't add to an overlap and are left out of the lines.
+A block is a line or, as notices are often wrapped, a window of words across lines. Windows overlap so far that
+one of them holds any notice whole, with room for half as many other words in between. A block contains a notice
+if it has at least a threshold share of the notice's distinct words. The join finds every such pair. Words are
+ordered by how many documents have them, rarest first, so that a short prefix of each side must share a word: only
+blocks and notices that do are compared (prefix filter), and of those only pairs with enough words in the block
+(length filter) and enough words left after the shared one (positional filter). Words that are in no notice can't
+add to an overlap and are left out of the blocks. Documents that lack the words for every notice have no blocks.
 
 Plain phrases, such as "mit license", are found as consecutive words besides. All work stays in Spark
 expressions. ``docs`` must give its rows in the same order if a task is repeated, as a table does.
@@ -12,6 +14,7 @@ expressions. ``docs`` must give its rows in the same order if a task is repeated
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 
@@ -75,6 +78,21 @@ def notice_prefixes(docs: DataFrame, notices, order: list[str], threshold: float
     return docs.sparkSession.createDataFrame(rows, "token string, label string, words array<string>, need int, after int")
 
 
+def may_contain(present: Column, notices, threshold: float) -> Column:
+    """Whether a text with these distinct words has enough of them for any notice."""
+    enough = [F.size(F.array_intersect(present, F.array(*map(F.lit, words)))) >= math.ceil(threshold * len(words) - 1e-9)
+              for words in (notice_words(text) for _, text in notices)]
+    return functools.reduce(Column.__or__, enough)
+
+
+def word_windows(words: Column, notices) -> Column:
+    """Overlapping windows of an array of words; any run half as long again as the longest notice is in one."""
+    longest = max(len(re.findall("[0-9a-z]+", text.lower())) for _, text in notices)
+    step = -(-longest // 2)
+    starts = F.sequence(F.lit(0), F.floor(F.size(words) / step).cast("int"))
+    return F.transform(starts, lambda i: F.slice(words, i * step + 1, 4 * step))
+
+
 def phrase_places(flat: Column, phrase: str) -> Column:
     """(count, first, last) of the places of a phrase in a text whose words stand between single spaces."""
     size = phrase.count(" ") + 1
@@ -92,8 +110,8 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, phrases: dict[str, str] = PH
     """One row per row of ``docs``: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     ``n_base`` counts all places of the phrases, ``first_word`` and ``last_word`` are the smallest and largest
-    number of a word where one starts. ``labels`` also has those of every notice that a line contains at
-    ``threshold`` or more. ``score`` is the largest share found, a phrase counting as 1 and nothing as 0.
+    number of a word where one starts. ``labels`` also has those of every notice that a line or a
+    window of words contains at ``threshold`` or more. ``score`` is the largest share found, a phrase counting as 1 and nothing as 0.
     NULL texts count as empty; other columns of ``docs`` are not read.
     """
     texts = docs.select("doc_id", spaced_lines(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("spaced"))
@@ -103,10 +121,13 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, phrases: dict[str, str] = PH
 
     flat = F.concat(F.lit(" "), F.btrim(F.regexp_replace("spaced", "[ \\n]+", " ")), F.lit(" "))
     vocabulary = F.array(*map(F.lit, order))
-    blocks = F.filter(F.transform(F.split("spaced", "\n"), lambda x: F.array_intersect(F.split(x, " "), vocabulary)),
-                      lambda b: F.size(b) >= least)
-    df = once(texts.withColumn("row", F.monotonically_increasing_id()), flat=flat, blocks=blocks)
-    df = once(df.drop("spaced"), places=F.array(*[phrase_places(F.col("flat"), p) for p in phrases]))
+    df = once(texts.withColumn("row", F.monotonically_increasing_id()), flat=flat)
+    df = once(df, words=F.split(F.btrim("flat"), " "))
+    df = once(df, present=F.array_intersect(vocabulary, F.col("words")))
+    pieces = F.concat(F.transform(F.split("spaced", "\n"), lambda x: F.split(x, " ")), word_windows(F.col("words"), notices))
+    blocks = F.filter(F.transform(pieces, lambda b: F.array_intersect(b, vocabulary)), lambda b: F.size(b) >= least)
+    df = once(df, blocks=F.when(may_contain(F.col("present"), notices, threshold), F.array_distinct(blocks)))
+    df = once(df.drop("spaced", "words", "present"), places=F.array(*[phrase_places(F.col("flat"), p) for p in phrases]))
     some = F.array_compact("places")
     labels = F.array_compact(F.array(*[F.when(F.get("places", F.lit(i)).isNotNull(), F.lit(label))
                                        for i, label in enumerate(phrases.values())]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gearlake.functions.text import tokens
 from gearlake.operators.catalog import newest_parts
+from gearlake.session import scratch_dir
 
 
 def _documents(parts: DataFrame, sep: str = " ") -> DataFrame:
@@ -46,76 +47,48 @@ def tfidf_vectors(parts: DataFrame) -> DataFrame:
     return w.select("ref_no", "make", "t", "w")
 
 
-def lsh_signatures(w: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    """``(ref_no, make, tbl, code)``: per listing, ``tables`` codes of ``bits`` random-hyperplane sign bits.
+def _scores(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """Exact cosines ``(ref_no, similar_ref_no, score)`` of pairs of listings."""
+    a = units.select("ref_no", "t", F.col("u").alias("ua"))
+    b = units.select(F.col("ref_no").alias("similar_ref_no"), "t", F.col("u").alias("ub"))
+    return pairs.select("ref_no", "similar_ref_no").join(a, "ref_no").join(b, ["similar_ref_no", "t"]) \
+        .groupBy("ref_no", "similar_ref_no").agg(F.sum(F.col("ua") * F.col("ub")).alias("score"))
 
-    The rows of one listing are co-located and contiguous (repartition and sort by ``ref_no``); each task
-    then projects its listings with numpy, drawing every token's +-1 hyperplane entries from a generator
-    seeded by the token's hash, so no hyperplane matrix is stored or shipped.
-    """
-    nbits = tables * bits
-    rows = (w.select("ref_no", "make", F.xxhash64("t", F.lit(seed)).alias("th"), F.col("w").cast("double"))
-            .repartition("ref_no").sortWithinPartitions("ref_no"))
-
-    def project(pdf):
-        import numpy as np
-        import pandas as pd
-
-        hashes, inverse = np.unique(pdf["th"].to_numpy(), return_inverse=True)
-        signs = np.stack([np.random.default_rng(int(h) % (1 << 63)).integers(0, 2, nbits, dtype=np.int8)
-                          for h in hashes]).astype(np.float32) * 2 - 1
-        docs, doc_idx = np.unique(pdf["ref_no"].to_numpy(), return_index=False, return_inverse=True)
-        proj = np.zeros((len(docs), nbits), dtype=np.float64)
-        np.add.at(proj, doc_idx, signs[inverse] * pdf["w"].to_numpy()[:, None])
-        weights = (1 << np.arange(bits)).astype(np.int64)
-        codes = ((proj >= 0).reshape(len(docs), tables, bits) * weights).sum(axis=2)
-        makes = pdf.groupby("ref_no", sort=True)["make"].first().reindex(docs).to_numpy()
-        return pd.DataFrame({"ref_no": docs, "make": makes, "codes": [list(map(int, c)) for c in codes]})
-
-    def run(batches):
-        import pandas as pd
-
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = pdf["ref_no"].iloc[-1]
-            carry = pdf[pdf["ref_no"] == last]
-            done = pdf[pdf["ref_no"] != last]
-            if len(done):
-                yield project(done)
-        if carry is not None and len(carry):
-            yield project(carry)
-
-    codes = rows.mapInPandas(run, "ref_no string, make string, codes array<bigint>")
-    return codes.select("ref_no", "make", F.posexplode("codes").alias("tbl", "code"))
-
-
-def recommend_similar(parts: DataFrame, k: int = 5, tables: int = 48, bits: int = 8, seed: int = 7) -> DataFrame:
-    """For each current listing, up to ``k`` most similar other listings of the same make by TF-IDF cosine.
-
-    Candidates come from random-hyperplane LSH (:func:`lsh_signatures`): only listings sharing a make and
-    one of ``tables`` signatures are compared, and the scores of candidates are exact cosines. With 48 tables of 8 bits, a neighbour at cosine 0.6 is found with
-    probability about 0.95.
+
+def recommend_similar(parts: DataFrame, k: int = 5, seeds: int = 8) -> DataFrame:
+    """For each current listing, the ``k`` most similar other listings of the same make by TF-IDF cosine.
+
+    The result is exact. Scores of a few listings that weigh a listing's main tokens most give a floor that its
+    k-th best score can't be below. A listing's tokens are then looked up in an index of the make's listings, rarest
+    first, until those left weigh too little to reach the floor alone. Listings found that way are scored in full if
+    the tokens looked up and the weight of those left can reach the floor together.
     """
     w = tfidf_vectors(parts).where(F.col("make").isNotNull())
+    path = scratch_dir(parts.sparkSession, "token-weights")
+    w.write.parquet(path)
+    w = parts.sparkSession.read.schema(w.schema).parquet(path)
     norms = w.groupBy("ref_no").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    sig = lsh_signatures(w, tables, bits, seed)
-    a = sig.alias("a")
-    c = sig.alias("c")
-    pairs = (a.join(c, (F.col("a.make") == F.col("c.make")) & (F.col("a.tbl") == F.col("c.tbl"))
-                    & (F.col("a.code") == F.col("c.code")) & (F.col("a.ref_no") != F.col("c.ref_no")))
-             .select(F.col("a.ref_no").alias("ref_no"), F.col("c.ref_no").alias("similar_ref_no")).distinct())
-    wa = w.select("ref_no", "t", F.col("w").alias("wa"))
-    wb = w.select(F.col("ref_no").alias("similar_ref_no"), "t", F.col("w").alias("wb"))
-    dots = (pairs.join(wa, "ref_no").join(wb, ["similar_ref_no", "t"])
-            .groupBy("ref_no", "similar_ref_no").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
-    scored = (dots.join(norms, "ref_no")
-              .join(norms.select(F.col("ref_no").alias("similar_ref_no"), F.col("norm").alias("norm_b")), "similar_ref_no")
-              .select("ref_no", "similar_ref_no", (F.col("dot") / (F.col("norm") * F.col("norm_b"))).alias("score"))
-              .where(F.col("score") > 0))
-    win = Window.partitionBy("ref_no").orderBy(F.col("score").desc(), F.col("similar_ref_no"))
-    return (scored.withColumn("rank", F.row_number().over(win).cast("int")).where(F.col("rank") <= k)
-            .select("ref_no", "rank", "similar_ref_no", "score"))
+    units = w.join(norms, "ref_no").select("ref_no", "make", "t", (F.col("w") / F.col("norm")).alias("u"))
+    index = units.select("make", "t", F.col("ref_no").alias("similar_ref_no"), F.col("u").alias("ub"))
+    other = F.col("ref_no") != F.col("similar_ref_no")
+
+    top = lambda df, n, *keys, by: df.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*by))) \
+        .where(F.col("_n") <= n)
+    main = top(units, 2 * seeds, "ref_no", by=[F.col("u").desc(), "t"]).drop("_n")
+    heavy = top(index, seeds, "make", "t", by=[F.col("ub").desc(), "similar_ref_no"]).drop("_n")
+    first = _scores(main.join(heavy, ["make", "t"]).where(other).select("ref_no", "similar_ref_no").distinct(), units)
+    floors = top(first, k, "ref_no", by=[F.col("score").desc(), "similar_ref_no"]).where(F.col("_n") == k) \
+        .select("ref_no", (F.col("score") - 1e-9).alias("floor"))
+
+    frequency = units.groupBy("make", "t").agg(F.count(F.lit(1)).alias("df"))
+    left = F.sqrt(F.sum(F.col("u") * F.col("u")).over(Window.partitionBy("ref_no").orderBy(F.col("df").desc(), "t")
+                                                      .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    tokens_left = units.join(frequency, ["make", "t"]).join(floors, "ref_no", "left") \
+        .withColumn("floor", F.coalesce("floor", F.lit(0.0))).withColumn("left", left)
+    unread = F.max(F.when(F.col("left") < F.col("floor"), F.col("left"))).over(Window.partitionBy("ref_no"))
+    looked_up = tokens_left.withColumn("unread", F.coalesce(unread, F.lit(0.0))).where(F.col("left") >= F.col("floor"))
+    pairs = looked_up.join(index, ["make", "t"]).where(other).groupBy("ref_no", "similar_ref_no") \
+        .agg(F.sum(F.col("u") * F.col("ub")).alias("read"), F.first("unread").alias("unread"), F.first("floor").alias("floor")) \
+        .where(F.col("read") + F.col("unread") >= F.col("floor"))
+    return top(_scores(pairs, units).where(F.col("score") > 0), k, "ref_no", by=[F.col("score").desc(), "similar_ref_no"]) \
+        .select("ref_no", F.col("_n").cast("int").alias("rank"), "similar_ref_no", "score")

@@ -92,11 +92,14 @@ def test_recommendations_are_mostly_exact_top_k(spark, silver):
     got = defaultdict(list)
     for r in search.recommend_similar(silver["parts"], 5).collect():
         got[r["ref_no"]].append((r["similar_ref_no"], r["score"]))
+    assert set(got) == {a for a, (make, c) in docs.items() if make is not None and c and
+                        any(b != a and docs[b][0] == make and cos(a, b) > 0 for b in docs)}
     hits = total = 0
     for a, recs in got.items():
         make = docs[a][0]
         scores = sorted((cos(a, b) for b in docs if b != a and docs[b][0] == make), reverse=True)
         kth = scores[min(4, len(scores) - 1)]
+        assert len(recs) == min(5, sum(s > 0 for s in scores)) and all(s >= kth - 1e-9 for _, s in recs)
         for b, s in recs:
             assert math.isclose(s, cos(a, b), abs_tol=1e-6)
             hits += s >= kth - 1e-9

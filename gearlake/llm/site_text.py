@@ -1,8 +1,9 @@
 """Main text of web pages, with the templates of their sites removed.
 
 A page is cut into blocks of text. Each block knows the elements around it by a hash of their whole subtree:
-tag, class and everything inside. Spark counts on how many pages of a host each subtree occurs. Subtrees that
-recur on a large share of a host's pages belong to its template, and the blocks inside them are deleted.
+tag, class and everything inside. Spark counts on how many pages of a host, and of each section of it, each subtree
+occurs. Subtrees that recur on a large share of these pages belong to a template, and the blocks inside them are
+deleted. A section is the first folder in the address, as parts of a site often have templates of their own.
 Pages with the same longest block are copies and count as one, so a republished article is no template.
 
 Parts that HTML itself marks as no main text, such as menus, footers, forms and scripts, go first, and so do
@@ -148,14 +149,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def template_elements(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """``(host, hash)`` of subtrees on at least ``min_pages`` and ``min_share`` of the host's different pages."""
+    """``(site, hash)`` of subtrees on at least ``min_pages`` and ``min_share`` of the different pages of a host or section."""
     longest = F.array_max(F.transform("blocks", lambda b: F.struct(F.length(b["text"]), F.xxhash64(b["text"]).alias("h"))))
-    keyed = pages.select("host", longest["h"].alias("page"),
-                         F.array_distinct(F.flatten("blocks.around")).alias("hashes")).where("page is not null")
-    total = keyed.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("total"))
-    found = keyed.select("host", "page", F.explode("hashes").alias("hash")).distinct() \
-        .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
-    return found.join(total, "host").where(F.col("n") >= min_share * F.col("total")).select("host", "hash")
+    keyed = pages.select("host", "section", longest["h"].alias("page"),
+                         F.array_distinct(F.flatten("blocks.around")).alias("hashes")).where("page is not null") \
+        .select(F.explode(F.array("host", "section")).alias("site"), "page", "hashes")
+    total = keyed.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("total"))
+    found = keyed.select("site", "page", F.explode("hashes").alias("hash")).distinct() \
+        .groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    return found.join(total, "site").where(F.col("n") >= min_share * F.col("total")).select("site", "hash")
 
 
 def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.4) -> DataFrame:
@@ -164,15 +166,18 @@ def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.4) ->
     White space inside a block counts as one space. Pages without such text, NULL pages among them, get an empty
     one. A NULL or odd ``url`` belongs to the host ''. Other columns are not read.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), "^[a-zA-Z]+://([^/?#]*)", 1))
+    address = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    host = F.lower(F.regexp_extract(address, "^[a-zA-Z]+://([^/?#]*)", 1))
+    folder = F.regexp_extract(address, "^[a-zA-Z]+://[^/?#]*/([^/?#]+)/", 1)
     parsed = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
         _blocks, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, "
                  "blocks array<struct<text:string,around:array<bigint>>>")
-    held = saved(parsed.withColumn("host", host), "page-blocks")
-    # A host's list is at most 1 / min_share times as long as its average page has elements.
-    gone = saved(template_elements(held, min_pages, min_share).groupBy("host").agg(
+    held = saved(parsed.withColumns({"host": F.xxhash64(host), "section": F.xxhash64(host, folder)}), "page-blocks")
+    # A list is at most 1 / min_share times as long as the average page has elements.
+    gone = saved(template_elements(held, min_pages, min_share).groupBy("site").agg(
         F.collect_list("hash").alias("gone")), "templates")
-    own = F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(
-        F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.col("gone"))))
-    return held.join(gone, "host", "left").select("page_id", "url", F.array_join(own["text"], "\n").alias("text")) \
+    of = lambda site: gone.select(F.col("site").alias(site), F.col("gone").alias(f"{site}_gone"))
+    inside = lambda b, site: F.coalesce(F.arrays_overlap(b["around"], F.col(f"{site}_gone")), F.lit(False))
+    own = F.filter("blocks", lambda b: ~inside(b, "host") & ~inside(b, "section"))
+    return held.join(of("host"), "host", "left").join(of("section"), "section", "left").select("page_id", "url", F.array_join(own["text"], "\n").alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))

@@ -79,9 +79,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages to WARC archives and list the records from the archives' headers."""
+    """Write all pages to WARC archives and list the records with the size and digest of what the archives hold."""
     path = warc.archive_pages(read_table(spark, tables_dir, "pages"))
     page = lambda name: F.nullif(F.substring_index(name, ":", -1), F.lit("")).cast("long")
-    return spark.read.format("warc").option("payload", "false").load(path).select(
+    return warc.with_read_payloads(spark.read.format("warc").load(path)).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

@@ -268,6 +268,14 @@ def base32(hex_digest):
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def with_read_payloads(records: DataFrame) -> DataFrame:
+    """Records with ``payload_bytes`` and ``payload_digest`` of the payload as read; revisits, having none, keep the header's."""
+    read = F.col("payload").isNotNull()
+    return records.withColumns({
+        "payload_bytes": F.when(read, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")),
+        "payload_digest": F.when(read, base32(F.sha1("payload"))).otherwise(F.col("payload_digest"))})
+
+
 def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """A record per row of ``pages``, as the source writes it; the payload is the html in UTF-8, empty for NULL.
 

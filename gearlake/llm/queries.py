@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.llm import licenses, mixing, neighbours, packing, quality, secret_scan, sharding, simhash, site_text, warc
+from gearlake.llm import (collocations, language_id, licenses, mixing, neighbours, packing, quality, secret_scan, sharding,
+                          simhash, site_text, warc)
 from gearlake.sources.tables import read_table
 
 SHARDS = 24
@@ -85,3 +86,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.with_read_payloads(spark.read.format("warc").load(path)).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, per language of the documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of all documents, learned from the labels of two thirds of them; the others are held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.train(documents.where(~held_out))
+    return language_id.predict(documents.withColumn("held_out", held_out), model, ("doc_id", "held_out"))

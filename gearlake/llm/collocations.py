@@ -28,8 +28,8 @@ from gearlake.llm.store import saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
 
-SUBTREE_BYTES = 64 << 20  # text whose suffixes one task holds, about
-CHUNK = 8 << 20  # text that is taken apart at once
+SUBTREE_BYTES = 32 << 20  # text whose suffixes one task holds, about
+CHUNK = 2 << 20  # text that is taken apart at once
 SAMPLED = 20_000  # bytes of text per range from which the ranges are chosen
 SAMPLED_WORDS = 200  # every so many words of them
 
@@ -60,7 +60,9 @@ def suffixes(text: bytes, depth: int) -> pa.Array:
     for k in range(1, depth):
         last[:-k] = np.where(piece[k:] == piece[:-k], end[k:], last[:-k])
     offsets = np.concatenate([[0], np.cumsum(last - start)])
-    places = np.repeat(start - offsets[:-1], last - start) + np.arange(offsets[-1])
+    width = np.int32 if len(text) * depth < 1 << 31 else np.int64
+    places = np.repeat((start - offsets[:-1]).astype(width), last - start)
+    places += np.arange(offsets[-1], dtype=width)
     return pa.Array.from_buffers(pa.large_string(), len(start), [
         None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters[places])])
 

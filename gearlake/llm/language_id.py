@@ -110,8 +110,9 @@ def train(documents: DataFrame, rows: int = ROWS) -> Model:
     """
     labelled = documents.select(F.col("lang").cast("string"), "text").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
-    languages = sorted(r["lang"] for r in sizes.collect())
-    chosen = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("size") ** -1 * rows * (1 << 30)) \
+    sizes = sizes.toArrow()
+    languages = sorted(sizes["lang"].to_pylist())
+    chosen = labelled.join(F.broadcast(documents.sparkSession.createDataFrame(sizes)), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("size") ** -1 * rows * (1 << 30)) \
         .select("lang", "text")
     codes, shape = codewords(len(languages)), "lang string, item long, n long"
     counts = _table(chosen.mapInArrow(_features, shape), languages, FEATURES)

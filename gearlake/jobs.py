@@ -14,8 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.operators import (analytics, catalog, discovery, enrich, extract, gold, graph, ml, quality, search,
-                                silver, star, units, validate)
+from gearlake.operators import (analytics, catalog, discovery, enrich, extract, gold, graph, market, ml, quality,
+                                search, silver, star, units, validate)
 from gearlake.operators.snapshots import snapshots
 from gearlake.plans import pipeline, sql
 from gearlake.plans.warehouse import Warehouse
@@ -194,6 +194,14 @@ def periodic_report(spark: SparkSession, sf_dir: str, period: str = "week") -> D
     return spark.read.schema(report.schema).option("header", True).csv(out)
 
 
+def time_on_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return market.time_on_market(silver_parts(spark, sf_dir))
+
+
+def listing_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return market.listing_price_index(silver.priced_parts(snapshots(bronze_of(spark, sf_dir))))
+
+
 def review_stats_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.review_stats_by_country(silver_reviews(spark, sf_dir))
 

@@ -43,6 +43,13 @@ def like_pattern(value: str) -> str:
     return "%" + "".join(out) + "%"
 
 
+def like_patterns(values: Column) -> Column:
+    """:func:`like_pattern` for a column of values."""
+    pairs = r"(?<!\\)((?:\\\\)*)\\"  # a backslash that no other one escapes
+    dropped = F.regexp_replace(values, pairs + r"([^%_\\])", "$1$2")
+    return F.concat(F.lit("%"), F.regexp_replace(dropped, pairs + r"$", r"$1\\\\"), F.lit("%"))
+
+
 def catalog_filter(df: DataFrame, make: str | None = None, model: str | None = None,
                    condition: str | None = None, category: str | None = None, subcategory: str | None = None,
                    min_price: float | None = None, max_price: float | None = None) -> DataFrame:

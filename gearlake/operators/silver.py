@@ -6,7 +6,7 @@ and the text document ``doc``), so one parse feeds all six when the caller persi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.functions.text import nullif_dash
@@ -22,30 +22,40 @@ def _lineage(snaps: DataFrame, lineage: bool) -> list[str]:
     return ["source_key"] if lineage and "source_key" in snaps.columns else []
 
 
+def _part_columns() -> list[Column]:
+    spec_cols = [(_spec(key) if name == "title" else nullif_dash(_spec(key))).alias(name)
+                 for name, key in SPEC_COLUMNS]
+    return [F.col("doc.url").alias("url"), *spec_cols, F.col("doc.description").alias("description"),
+            to_int(F.col("doc.people_viewing_now")).alias("people_viewing")]
+
+
+def _price_columns() -> list[Column]:
+    p = "doc.price."
+    return [F.col(p + "currency").alias("currency"),
+            money(F.col(p + "original_price")).alias("original_price"),
+            money(F.col(p + "current_price")).alias("current_price"),
+            money(F.col(p + "you_save_amount")).alias("you_save_amount"),
+            to_int(F.col(p + "you_save_percent")).alias("you_save_percent"),
+            F.col(p + "is_bargain_price").try_cast("boolean").alias("is_bargain")]
+
+
 def silver_parts(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """Part description per snapshot: 13 specification keys into 14 columns, plus URL, description, viewers.
 
     A missing key, a NULL value or ``-`` is NULL, except in ``title``, which keeps ``-``. Text is kept as
     stored. Other specification keys are ignored.
     """
-    spec_cols = [(_spec(key) if name == "title" else nullif_dash(_spec(key))).alias(name)
-                 for name, key in SPEC_COLUMNS]
-    return snaps.select(
-        "ref_no", "scraped_at", F.col("doc.url").alias("url"), *spec_cols,
-        F.col("doc.description").alias("description"),
-        to_int(F.col("doc.people_viewing_now")).alias("people_viewing"), *_lineage(snaps, lineage))
+    return snaps.select("ref_no", "scraped_at", *_part_columns(), *_lineage(snaps, lineage))
 
 
 def silver_prices(snaps: DataFrame, lineage: bool = False) -> DataFrame:
     """One price row per snapshot, even when all amounts are NULL; ``discount_price`` is not kept."""
-    p = "doc.price."
-    return snaps.select(
-        "ref_no", "scraped_at", F.col(p + "currency").alias("currency"),
-        money(F.col(p + "original_price")).alias("original_price"),
-        money(F.col(p + "current_price")).alias("current_price"),
-        money(F.col(p + "you_save_amount")).alias("you_save_amount"),
-        to_int(F.col(p + "you_save_percent")).alias("you_save_percent"),
-        F.col(p + "is_bargain_price").try_cast("boolean").alias("is_bargain"), *_lineage(snaps, lineage))
+    return snaps.select("ref_no", "scraped_at", *_price_columns(), *_lineage(snaps, lineage))
+
+
+def priced_parts(snaps: DataFrame) -> DataFrame:
+    """Each part snapshot with its price, read from the same document instead of joining the two tables."""
+    return snaps.select("ref_no", "scraped_at", *_part_columns(), *_price_columns())
 
 
 def _explode(snaps: DataFrame, path: str, parent: str = "ref_no", lineage: bool = False) -> DataFrame:

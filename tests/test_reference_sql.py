@@ -14,7 +14,8 @@ REFERENCE = reference_sql()
 FLOATS = {"avg_price", "avg_rating", "share", "stddev_price", "cv", "max_lag_hours", "mean_lag_hours", "mean_price",
           "usd_per_unit", "current_price_usd", "discount_ratio", "completeness", "accuracy", "consistency", "failed_share",
           "mean_min_days", "mean_max_days", "predicted_count", "age_days", "shipping_ratio", "group_median", "robust_z",
-          "median_price", "bargain_share", "mean_rating", "verified_share", "moving_mean_7d", "mean_age_days"}
+          "median_price", "bargain_share", "mean_rating", "verified_share", "moving_mean_7d", "mean_age_days",
+          "price_index"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))

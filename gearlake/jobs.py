@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.operators import (analytics, catalog, discovery, enrich, extract, gold, graph, market, ml, quality,
-                                search, silver, star, units, validate)
+                                retrain, search, silver, star, units, validate, vectors)
 from gearlake.operators.snapshots import snapshots
 from gearlake.plans import pipeline, sql
 from gearlake.plans.warehouse import Warehouse
@@ -438,6 +438,15 @@ def predict_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ml.predict_price(feats)
 
 
+def monitor_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return retrain.monitor_price_model(silver.priced_parts(snapshots(bronze_of(spark, sf_dir))))
+
+
+def semantic_search(spark: SparkSession, sf_dir: str, query: list[float] | None = None, k: int = 10) -> DataFrame:
+    """The items nearest to a query vector; without one, to the first item."""
+    return vectors.semantic_search(table_of(spark, sf_dir, "embeddings"), query, k)
+
+
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = silver_of(spark, sf_dir)
     return ml.feature_drift(s["parts"], s["prices"], s["images"])

@@ -58,33 +58,38 @@ def carry_forward(df: DataFrame, key: str, order: list[str], value: str, out: st
 def trailing_mean(df: DataFrame, key: str, t: str, value: str, out: str, days: int = 7) -> DataFrame:
     """Mean of non-NULL ``value`` over the key's rows with ``t`` in ``(t - days, t]``, as a double.
 
-    Time is cut into chunks of ``days``; each row is placed in its own chunk and, as context only, in the
-    next one. A window over ``(key, chunk)`` then sees every row of the frame, and a hot key is spread over
-    as many partitions as it has chunks.
+    A value is added when its row comes and taken away ``days`` later, so the frame's sum is a running sum: the work
+    is linear in the rows however many fall into one frame. Time is cut into chunks of ``days``, which spreads a hot
+    key over as many partitions as it has chunks. A chunk starts with the values of the one before and takes each away
+    in its turn. ``value`` must be exact (whole or decimal) for the sums to be.
     """
     span = days * 86400 * 1_000_000
-    base = (df.withColumn("_us", F.unix_micros(F.col(t)))
-            .withColumn("_chunk", F.floor(F.col("_us") / F.lit(span))))
-    own = base.withColumn("_own", F.lit(True))
-    ctx = base.select(key, value, "_us", (F.col("_chunk") + 1).alias("_chunk"), F.lit(False).alias("_own"))
-    both = own.unionByName(ctx, allowMissingColumns=True)
-    w = Window.partitionBy(key, "_chunk").orderBy("_us").rangeBetween(-(span - 1), 0)
-    v = F.col(value).cast("double")
-    return (both.withColumn("_s", F.sum(v).over(w)).withColumn("_n", F.count(v).over(w))
-            .where(F.col("_own"))
-            .withColumn(out, F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")))
-            .drop("_us", "_chunk", "_own", "_s", "_n"))
-
-
-def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median") -> DataFrame:
+    at = F.unix_micros(t)
+    chunk = F.floor(at / F.lit(span))
+    event = lambda where, when, sign: F.struct(where.alias("chunk"), when.alias("at"), F.lit(sign).alias("sign"))
+    own = df.select("*", chunk.alias("_chunk"), at.alias("_at"), F.lit(1).alias("_sign"))
+    carried = df.where(F.col(value).isNotNull()) \
+        .select(key, value, F.explode(F.array(event(chunk + 1, (chunk + 1) * span - 1, 1), event(chunk + 1, at + span, -1))).alias("_e")) \
+        .select(key, value, F.col("_e.chunk").alias("_chunk"), F.col("_e.at").alias("_at"), F.col("_e.sign").alias("_sign"),
+                F.lit(True).alias("_carried"))
+    so_far = Window.partitionBy(key, "_chunk").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    total, n = F.sum(F.col(value) * F.col("_sign")).over(so_far), F.sum(F.when(F.col(value).isNotNull(), F.col("_sign"))).over(so_far)
+    return own.unionByName(carried, allowMissingColumns=True).withColumn("_s", total).withColumn("_n", n) \
+        .where("_carried is null").withColumn(out, F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n"))) \
+        .drop("_chunk", "_at", "_sign", "_carried", "_s", "_n")
+
+
+def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median", weight: str | None = None) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count), NULL groups included.
 
+    A row counts as ``weight`` rows, or as one.
+
     Rows are first reduced to counts per distinct ``(group, value)`` with a partial aggregate, so a group
     holding most rows is combined map-side; the ordered pass runs over distinct values only.
     """
     nn = df.where(F.col(value).isNotNull())
     g = [F.col(c) for c in groups]
-    counts = nn.groupBy(*g, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = nn.groupBy(*g, F.col(value).alias("_v")).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     w = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wall = Window.partitionBy(*g)
     cum = (counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(wall))

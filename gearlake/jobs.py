@@ -245,15 +245,11 @@ def dedup_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rule results per snapshot; accepted and quarantined snapshots are written as separate tables."""
-    s = silver_of(spark, sf_dir)
-    checked = quality.quality_rules(s["parts"], s["prices"])
+    """Rule results per snapshot. The snapshots are written apart by whether they are accepted, with their failures."""
+    checked = quality.quality_rules(silver.priced_parts(snapshots(bronze_of(spark, sf_dir))))
     out = scratch_dir(spark, "quality")
-    checked.where(F.col("accepted")).drop("failures").write.parquet(out + "/accepted")
-    checked.where(~F.col("accepted")).write.parquet(out + "/quarantined")
-    accepted = spark.read.parquet(out + "/accepted").withColumn("failures", F.array().cast("array<string>"))
-    quarantined = spark.read.parquet(out + "/quarantined")
-    return accepted.unionByName(quarantined).select("ref_no", "scraped_at", "failures", "accepted")
+    checked.write.partitionBy("accepted").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select("ref_no", "scraped_at", "failures", "accepted")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -374,7 +370,7 @@ def _page_records(wh: Warehouse, pages: DataFrame) -> DataFrame:
 def run_elt(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = warehouse_of(spark, sf_dir, "run-elt")
     records = _page_records(wh, table_of(spark, sf_dir, "detail_pages"))
-    return pipeline.metrics_frame(spark, pipeline.run_elt(wh, records))
+    return pipeline.metrics_frame(spark, pipeline.recorded(wh, lambda: pipeline.run_elt(wh, records)))
 
 
 def run_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -382,7 +378,7 @@ def run_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = warehouse_of(spark, sf_dir, "run-etl")
     pipeline.transform_silver(wh)
     records = _page_records(wh, table_of(spark, sf_dir, "detail_pages"))
-    return pipeline.metrics_frame(spark, pipeline.run_etl(wh, records))
+    return pipeline.metrics_frame(spark, pipeline.recorded(wh, lambda: pipeline.run_etl(wh, records)))
 
 
 def ingest_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -404,7 +400,7 @@ def ingest_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
             yield day, records.where(F.col("_day") == F.lit(day)).select("record")
 
     try:
-        pipeline.run_audit(wh, by_day(), lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        pipeline.run_audit(wh, by_day())
     finally:
         records.unpersist()
     return wh.read("audit", "ingest_runs")

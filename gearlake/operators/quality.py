@@ -36,12 +36,12 @@ def rule_columns(as_of: _dt.date = DEFAULT_AS_OF) -> list[tuple[str, F.Column]]:
     ]
 
 
-def quality_rules(parts: DataFrame, prices: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Failed rule names per snapshot (in rule order) and whether it is accepted (no failures)."""
-    rows = parts.join(prices, KEY, "left")
+def quality_rules(listings: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Part snapshots with their prices, the names of the rules that each fails (in rule order), and whether it is
+    accepted (no failures)."""
     fails = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rule_columns(as_of)]),
                      lambda x: x.isNotNull())
-    return rows.select(*KEY, fails.alias("failures")).withColumn("accepted", F.size("failures") == 0)
+    return listings.select("*", fails.alias("failures")).withColumn("accepted", F.size("failures") == 0)
 
 
 def quality_scores(parts: DataFrame, prices: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:

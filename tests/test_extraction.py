@@ -128,3 +128,14 @@ def test_genuine_rows_are_skipped(spark):
     walk, links = discovery.frontier(pages, spark.createDataFrame([], "ref_no string"), max_pages=2)
     assert links.count() == 0
     assert [(r["pages_walked"], r["stop_reason"]) for r in walk.collect()] == [(1, "nothing_new")]
+
+
+def test_image_links_without_address_point_to_the_page(spark):
+    """A link without href stands for the page itself; images without an original are no images."""
+    html = ('<ul class="fn-thumbnails"><li class="thumb"><a data-lightbox="item-image"></a></li>'
+            '<li class="thumb"><a data-lightbox="item-image" href="/2.jpg"></a></li></ul>')
+    fallback = '<li class="thumb"><img src="/small.jpg"><img data-originalimage="/large.jpg"></li>'
+    pages = spark.createDataFrame([("https://parts.example/p/1/", T, html), ("https://parts.example/p/2/", T, fallback)],
+                                  "url string, fetched_at timestamp, html string")
+    images = extract.page_images(extract.located_detail_pages(pages)).orderBy("url", "pos").collect()
+    assert [r.image_url for r in images] == ["https://parts.example/p/1/", "https://parts.example/2.jpg", "https://parts.example/large.jpg"]

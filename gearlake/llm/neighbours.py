@@ -30,9 +30,11 @@ from gearlake.llm.store import saved
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
 
 SAMPLE = 256  # vectors from which centres are chosen
-CELL = 8192  # vectors that one side of a task holds at most, about
+CELL = 32768  # vectors that one side of a task holds at most, about
 BLOCK = 1024  # vectors under one tree
 SLACK = 1e-6  # distances taken from products of doubles are exact to this
+ROUGH = 1e-4  # products of single-precision numbers are exact to this
+LEAF = 256  # nodes with up to so many vectors are not opened further but compared whole, all at once
 FINEST = 0.05  # below nodes of this radius stand single vectors
 
 
@@ -83,6 +85,7 @@ class Tree:
         del self.near
         self.order = np.array(self.order)
         self.points = points[self.order]
+        self.rough = self.points.astype(np.float32)
         self.low, self.high, self.radius = map(np.array, (self.low, self.high, self.radius))
 
     def _node(self, members: np.ndarray, radius: float) -> int:
@@ -104,29 +107,30 @@ class Tree:
         return me
 
 
-def traverse(a: Tree, b: Tree, cosine: float, counts: np.ndarray, label: np.ndarray) -> None:
-    """Add the links between two trees to ``counts`` and join what they connect in ``label``.
+def _match(a: Tree, b: Tree, i: np.ndarray, j: np.ndarray, cosine: float, counts: np.ndarray, label: np.ndarray) -> None:
+    """Link vectors at places ``i`` and ``j``. Products in single precision tell which need an exact cosine."""
+    near = a.rough[i] @ b.rough[j].T >= cosine - ROUGH
+    if not near.any():
+        return
+    i, j = i[near.any(axis=1)], j[near.any(axis=0)]
+    linked = a.points[i] @ b.points[j].T >= cosine
+    for tree, places, links in ((a, i, linked.sum(axis=1)), (b, j, linked.sum(axis=0)))[:1 if a is b else 2]:
+        np.add.at(counts, tree.first + places, links)
+        np.subtract.at(counts, tree.first + places + 1, links)
+    x, y = np.nonzero(linked)
+    merge(label, a.first + i[x], b.first + j[y])
 
-    With ``a is b`` every vector also counts itself.
-    """
+
+def _descend(a: Tree, b: Tree, i: np.ndarray, j: np.ndarray, cosine: float, counts: np.ndarray,
+             label: np.ndarray) -> list[tuple[int, int]]:
+    """Compare nodes, at least one of each pair being large: link those that are wholly linked, return those to open."""
     reach = np.sqrt(2 - 2 * cosine)
-    todo = [(0, 0)]
-    while todo:
-        i, j = todo.pop()
-        i, j = np.asarray(a.children[i]), np.asarray(b.children[j])
-        near = a.points[a.low[i]] @ b.points[b.low[j]].T
-        sizes_a, sizes_b = a.high[i] - a.low[i], b.high[j] - b.low[j]
-        below = a.radius[i][:, None] + b.radius[j]
-        linked = near >= cosine
-        if below.any():
-            apart = np.sqrt(np.maximum(0, 2 - 2 * near))
-            single = (sizes_a[:, None] == 1) & (sizes_b == 1)
-            linked = np.where(single, linked, apart + below <= reach - SLACK)
-            open_pairs = np.argwhere(~single & ~linked & (apart - below <= reach + SLACK))
-            todo += [(int(i[x]), int(j[y])) for x, y in open_pairs]
-        x, y = np.nonzero(linked)
-        if not len(x):
-            continue
+    apart = np.sqrt(np.maximum(0, 2 - 2 * (a.points[a.low[i]] @ b.points[b.low[j]].T)))
+    sizes_a, sizes_b = a.high[i] - a.low[i], b.high[j] - b.low[j]
+    below = a.radius[i][:, None] + b.radius[j]
+    linked = apart + below <= reach - SLACK
+    x, y = np.nonzero(linked)
+    if len(x):
         low_a, low_b = a.first + a.low[i], b.first + b.low[j]
         np.add.at(counts, low_a, linked @ sizes_b)
         np.subtract.at(counts, low_a + sizes_a, linked @ sizes_b)
@@ -137,6 +141,29 @@ def traverse(a: Tree, b: Tree, cosine: float, counts: np.ndarray, label: np.ndar
         for low, size in {*zip(low_a[x].tolist(), sizes_a[x].tolist()), *zip(low_b[y].tolist(), sizes_b[y].tolist())}:
             if size > 1:
                 merge(label, np.full(size, low), np.arange(low, low + size))
+    return [(int(i[x]), int(j[y])) for x, y in np.argwhere(~linked & (apart - below <= reach + SLACK))]
+
+
+def traverse(a: Tree, b: Tree, cosine: float, counts: np.ndarray, label: np.ndarray) -> None:
+    """Add the links between two trees to ``counts`` and join what they connect in ``label``.
+
+    With ``a is b`` every vector also counts itself.
+    """
+    todo = [(0, 0)]
+    while todo:
+        i, j = todo.pop()
+        if (a.high[i] - a.low[i]) * (b.high[j] - b.low[j]) <= LEAF ** 2:
+            _match(a, b, np.arange(a.low[i], a.high[i]), np.arange(b.low[j], b.high[j]), cosine, counts, label)
+            continue
+        i, j = np.asarray(a.children[i]), np.asarray(b.children[j])
+        sizes_i, sizes_j = a.high[i] - a.low[i], b.high[j] - b.low[j]
+        few_i, few_j = sizes_i <= LEAF, sizes_j <= LEAF
+        if few_i.any() and few_j.any():
+            _match(a, b, a.low[i[0]] + np.flatnonzero(np.repeat(few_i, sizes_i)),
+                   b.low[j[0]] + np.flatnonzero(np.repeat(few_j, sizes_j)), cosine, counts, label)
+        for some_i, some_j in ((i[~few_i], j), (i[few_i], j[~few_j])):
+            if len(some_i) and len(some_j):
+                todo += _descend(a, b, some_i, some_j, cosine, counts, label)
 
 
 def _linked(df: pd.DataFrame, cosine: float) -> pd.DataFrame:

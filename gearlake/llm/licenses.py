@@ -2,11 +2,12 @@
 
 A block is a line or, as notices are often wrapped, a window of words across lines. Windows overlap so far that
 one of them holds any notice whole, with room for half as many other words in between. A block contains a notice
-if it has at least a threshold share of the notice's distinct words. The join finds every such pair. Words are
-ordered by how many documents have them, rarest first, so that a short prefix of each side must share a word: only
-blocks and notices that do are compared (prefix filter), and of those only pairs with enough words in the block
-(length filter) and enough words left after the shared one (positional filter). Words that are in no notice can't
-add to an overlap and are left out of the blocks. Documents that lack the words for every notice have no blocks.
+if it has at least a threshold share of the notice's tokens: its distinct pairs of words that follow each other, so that
+the same words in other places don't count. The join finds every such pair of block and notice. Tokens are ordered by
+how many documents have the rarer of their words, rarest first, so that a short prefix of each side must share one: only
+blocks and notices that do are compared (prefix filter), and of those only pairs with enough tokens in the block
+(length filter) and enough left after the shared one (positional filter). Tokens that are in no notice can't add to an
+overlap and are left out of the blocks. Documents that lack the words for every notice have no blocks.
 
 Plain phrases, such as "mit license", are found as consecutive words besides. All work stays in Spark
 expressions. ``docs`` must give its rows in the same order if a task is repeated, as a table does.
@@ -49,8 +50,18 @@ BETWEEN = "[\\x00-\\x09\\x0B-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
 
 def notice_words(text: str) -> list[str]:
-    """Distinct words of a notice, in the way that texts are split."""
-    return sorted(set(re.findall(r"[0-9a-z]+", text.lower())))
+    """Words of a notice, in the way that texts are split."""
+    return re.findall(r"[0-9a-z]+", text.lower())
+
+
+def notice_tokens(text: str) -> list[str]:
+    words = notice_words(text)
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
+def word_pairs(words: Column) -> Column:
+    """Neighbours in an array of words."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def spaced_lines(text: Column) -> Column:
@@ -58,36 +69,45 @@ def spaced_lines(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, BETWEEN, " "))
 
 
-def word_order(lines: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The notices' words by the number of documents that have them, rarest first.
+def token_order(lines: DataFrame, notices) -> list[str]:
+    """The notices' tokens by the number of documents that have the rarer of their two words, rarest first.
 
     ``lines`` has the column ``spaced``. At most one count per word of the notices reaches the driver.
     """
+    vocabulary = sorted({w for _, text in notices for w in notice_words(text)})
     present = F.array_intersect(F.split("spaced", "[ \\n]+"), F.array(*map(F.lit, vocabulary)))
     counts = {w: n for w, n in lines.select(F.explode(present).alias("word")).groupBy("word").count().collect()}
-    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
+    tokens = {t for _, text in notices for t in notice_tokens(text)}
+    return sorted(tokens, key=lambda t: (min(counts.get(w, 0) for w in t.split()), t))
+
+
+def needed(tokens: list[str], threshold: float) -> int:
+    return math.ceil(threshold * len(tokens) - 1e-9)
 
 
 def notice_prefixes(docs: DataFrame, notices, order: list[str], threshold: float) -> DataFrame:
-    """A row (token, label, words, need, after) per notice and word of its prefix; ``after`` words come later."""
+    """A row (token, label, tokens, need, after) per notice and token of its prefix; ``after`` tokens come later."""
     rows = []
     for label, text in notices:
-        words = sorted(notice_words(text), key=order.index)
-        need = math.ceil(threshold * len(words) - 1e-9)
-        rows += [(w, label, words, need, len(words) - i - 1) for i, w in enumerate(words[:len(words) - need + 1])]
-    return docs.sparkSession.createDataFrame(rows, "token string, label string, words array<string>, need int, after int")
-
-
-def may_contain(present: Column, notices, threshold: float) -> Column:
-    """Whether a text with these distinct words has enough of them for any notice."""
-    enough = [F.size(F.array_intersect(present, F.array(*map(F.lit, words)))) >= math.ceil(threshold * len(words) - 1e-9)
-              for words in (notice_words(text) for _, text in notices)]
+        tokens = sorted(notice_tokens(text), key=order.index)
+        need = needed(tokens, threshold)
+        rows += [(t, label, tokens, need, len(tokens) - i - 1) for i, t in enumerate(tokens[:len(tokens) - need + 1])]
+    return docs.sparkSession.createDataFrame(rows, "token string, label string, tokens array<string>, need int, after int")
+
+
+def may_contain(words: Column, notices, threshold: float) -> Column:
+    """Whether a text has enough words for any notice; each missing word takes at least one token away."""
+    enough = []
+    for _, text in notices:
+        wanted, tokens = sorted(set(notice_words(text))), notice_tokens(text)
+        most_missing = len(tokens) - needed(tokens, threshold)
+        enough.append(F.size(F.array_intersect(words, F.array(*map(F.lit, wanted)))) >= len(wanted) - most_missing)
     return functools.reduce(Column.__or__, enough)
 
 
 def word_windows(words: Column, notices) -> Column:
     """Overlapping windows of an array of words; any run half as long again as the longest notice is in one."""
-    longest = max(len(re.findall("[0-9a-z]+", text.lower())) for _, text in notices)
+    longest = max(len(notice_words(text)) for _, text in notices)
     step = -(-longest // 2)
     starts = F.sequence(F.lit(0), F.floor(F.size(words) / step).cast("int"))
     return F.transform(starts, lambda i: F.slice(words, i * step + 1, 4 * step))
@@ -115,17 +135,18 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, phrases: dict[str, str] = PH
     NULL texts count as empty; other columns of ``docs`` are not read.
     """
     texts = docs.select("doc_id", spaced_lines(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("spaced"))
-    order = word_order(texts, sorted({w for _, text in notices for w in notice_words(text)}))
+    order = token_order(texts, notices)
     prefixes = notice_prefixes(docs, notices, order, threshold)
-    least = min(math.ceil(threshold * len(notice_words(text)) - 1e-9) for _, text in notices)
+    least = min(needed(notice_tokens(text), threshold) for _, text in notices)
 
     flat = F.concat(F.lit(" "), F.btrim(F.regexp_replace("spaced", "[ \\n]+", " ")), F.lit(" "))
     vocabulary = F.array(*map(F.lit, order))
+    known = F.array(*map(F.lit, sorted({w for _, text in notices for w in notice_words(text)})))
     df = once(texts.withColumn("row", F.monotonically_increasing_id()), flat=flat)
     df = once(df, words=F.split(F.btrim("flat"), " "))
-    df = once(df, present=F.array_intersect(vocabulary, F.col("words")))
+    df = once(df, present=F.array_intersect(known, F.col("words")))
     pieces = F.concat(F.transform(F.split("spaced", "\n"), lambda x: F.split(x, " ")), word_windows(F.col("words"), notices))
-    blocks = F.filter(F.transform(pieces, lambda b: F.array_intersect(b, vocabulary)), lambda b: F.size(b) >= least)
+    blocks = F.filter(F.transform(pieces, lambda b: F.array_intersect(word_pairs(b), vocabulary)), lambda b: F.size(b) >= least)
     df = once(df, blocks=F.when(may_contain(F.col("present"), notices, threshold), F.array_distinct(blocks)))
     df = once(df.drop("spaced", "words", "present"), places=F.array(*[phrase_places(F.col("flat"), p) for p in phrases]))
     some = F.array_compact("places")
@@ -140,13 +161,13 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, phrases: dict[str, str] = PH
         F.array_sort(F.array_distinct(labels)).alias("base"), F.explode_outer("blocks").alias("block"))
 
     ordered = F.array_intersect(vocabulary, F.col("block"))
-    tokens = once(df, ordered=ordered).withColumn(
+    blocks = once(df, ordered=ordered).withColumn(
         "prefix", F.slice("ordered", F.lit(1), F.size("ordered") - least + 1)) \
         .select("*", F.posexplode_outer("prefix").alias("place", "token"))
     possible = (F.size("ordered") >= F.col("need")) & \
         (1 + F.least(F.col("after"), F.size("ordered") - F.col("place") - 1) >= F.col("need"))
-    pairs = tokens.join(F.broadcast(prefixes), (tokens.token == prefixes.token) & possible, "left")  # a fixed, short list
-    share = F.size(F.array_intersect("words", "ordered")) / F.size("words")
+    pairs = blocks.join(F.broadcast(prefixes), (blocks.token == prefixes.token) & possible, "left")  # a fixed, short list
+    share = F.size(F.array_intersect("tokens", "ordered")) / F.size("tokens")
     facts = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base")
     found = pairs.withColumn("share", F.when(share >= threshold - 1e-9, share)).groupBy("row").agg(
         *[F.first(c).alias(c) for c in facts], F.max("share").alias("share"),

@@ -106,7 +106,7 @@ def _hosted(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
-def judge_documents(docs: DataFrame, min_documents: int = 50, min_share: float = 0.002,
+def judge_documents(docs: DataFrame, min_documents: int = 10, min_share: float = 0.02,
                     min_left: float = 0.3) -> DataFrame:
     """One row per row of ``docs`` with its counts, ``base_failed``, ``kept``, ``left`` and ``common``.
 
@@ -128,7 +128,7 @@ def judge_documents(docs: DataFrame, min_documents: int = 50, min_share: float =
                          left.alias("left"), "common")
 
 
-def clean_documents(docs: DataFrame, min_documents: int = 50, min_share: float = 0.002,
+def clean_documents(docs: DataFrame, min_documents: int = 10, min_share: float = 0.02,
                     min_left: float = 0.3) -> DataFrame:
     """The kept documents, without the lines that are common on their host; columns as in ``docs``.
 

@@ -125,8 +125,10 @@ def text_blocks(html: str) -> list[tuple[str, list[int]]]:
     while here.parent is not None:
         close()
     found = [(block, e) for block, e in found if not e.named and not any(o.named for o in e.outer())]
-    if any(e.main for _, e in found):
-        found = [(block, e) for block, e in found if e.main]
+    length = lambda some: sum(len(block) for block, _ in some)
+    main = [(block, e) for block, e in found if e.main]
+    if 2 * length(main) >= length(found):  # else the page uses such elements for something else, such as teasers
+        found = main
 
     def around(e: Element) -> list[int]:
         hashes = []
@@ -163,6 +165,7 @@ def template_elements(pages: DataFrame, min_pages: int, min_share: float) -> Dat
 def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.4) -> DataFrame:
     """``(page_id, url, text, n_chars)`` per row of ``pages``: the blocks outside the site's template, one per line.
 
+    A template is on at least ``min_pages`` pages: among fewer, a sentence that articles happen to share looks the same.
     White space inside a block counts as one space. Pages without such text, NULL pages among them, get an empty
     one. A NULL or odd ``url`` belongs to the host ''. Other columns are not read.
     """

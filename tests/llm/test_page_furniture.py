@@ -18,3 +18,10 @@ from gearlake.llm.site_text import text_blocks
 ])
 def test_only_named_parts_are_hidden(html, text):
     assert [block for block, _ in text_blocks(html)] == text
+
+
+def test_story_beside_teasers_in_article_elements():
+    """The made-up page uses article elements for teasers only; the story stands in a plain element."""
+    story = "The story goes on for many words and tells all there is to tell. " * 5
+    page = f"<div><p>{story}</p></div><article><p>Teaser one</p></article><article><p>Teaser two</p></article>"
+    assert story.strip() in [block for block, _ in text_blocks(page)]

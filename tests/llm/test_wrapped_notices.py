@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 from gearlake.llm import licenses
+from tests.llm import plain
 
 BSD = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
@@ -22,3 +25,28 @@ def test_wrapped_notices_are_found(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
     assert found == {1: "bsd", 2: "mit", 3: "gpl", 4: "bsd,mit", 5: "", 6: ""}
+
+
+def test_words_of_a_notice_in_other_places_are_none(spark):
+    """Made-up sentences with all words of a notice, but not one after the other."""
+    texts = {1: "The study was released by MIT researchers under a grant; the authors hold no license.",
+             2: "Released under the Apache License by a team at MIT.", 3: "Released under the MIT license."}
+    found = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in found} == {1: ("", 0.0), 2: ("apache", 1.0), 3: ("mit", 1.0)}
+
+
+def test_labels_equal_comparing_all_blocks(spark):
+    """Notices with words left out, put in or exchanged, between made-up filler."""
+    rng = random.Random(7)
+    texts = []
+    for i in range(120):
+        words = rng.choice(licenses.NOTICES)[1].split()
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = rng.choice([[], ["word"], ["license", "the"]])
+        filler = lambda: " ".join(rng.choice(["the", "license", "of", "x", "under"]) for _ in range(rng.randrange(90)))
+        texts.append((i, "".join(w + rng.choice("  \n") for w in [filler(), *words, filler()])))
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    for r in found:
+        base = {label for label in plain.licences(texts[r.doc_id][1])[-1].split(",") if label}
+        assert {x for x in r.labels.split(",") if x} == base | plain.notice_labels(texts[r.doc_id][1], licenses.NOTICES)

@@ -38,16 +38,20 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcde
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """(language, text of bounded size that ends with a piece); a longer piece stays whole."""
+    """(language, plain text) of a bounded size, unless a single piece is longer."""
     for batch in batches:
-        for lang in pc.unique(batch["lang"]).to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.binary()).to_pylist()
-            text = re.sub(b"  +", b" ", (b"\n".join(texts) + b"\n").translate(PLAIN))
-            start = 0
-            while start < len(text):
-                end = text.find(b"\n", start + CHUNK) + 1 or len(text)
-                yield lang, text[start:end]
-                start = end
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // CHUNK
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(ends)) + 1):
+            texts = {}
+            for lang, text in zip(*(batch[c].slice(rows[0], len(rows)).to_pylist() for c in ("lang", "text"))):
+                texts.setdefault(lang, []).append(text.encode())
+            for lang, some in texts.items():
+                text = re.sub(b"  +", b" ", (b"\n".join(some) + b"\n").translate(PLAIN))
+                start = 0
+                while start < len(text):
+                    end = text.find(b"\n", start + CHUNK) + 1 or len(text)
+                    yield lang, text[start:end]
+                    start = end
 
 
 def suffixes(text: bytes, depth: int) -> pa.Array:
@@ -73,9 +77,14 @@ def _sampled(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Recor
         yield pa.record_batch({"lang": pa.array([lang] * len(some), pa.string()), "suffix": some})
 
 
-def _summed(counts: pa.Table) -> pa.Table:
-    summed = counts.group_by("phrase", use_threads=False).aggregate([("total", "sum")])
-    return summed.select(["phrase", "total_sum"]).rename_columns(["phrase", "total"])
+def _summed(phrases: pa.Array | pa.ChunkedArray, totals: np.ndarray | None = None) -> pa.Table:
+    """Distinct phrases with the sum of their totals, one each if none are given."""
+    if isinstance(phrases, pa.ChunkedArray):
+        phrases = phrases.combine_chunks()
+    coded = phrases.dictionary_encode()
+    sums = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary)) if totals is None else \
+        np.bincount(coded.indices.to_numpy(), totals, len(coded.dictionary)).astype(np.int64)  # exact below 2 ** 53
+    return pa.table({"phrase": coded.dictionary, "total": sums})
 
 
 def _packed(table: pa.Table) -> bytes:
@@ -88,8 +97,7 @@ def _packed(table: pa.Table) -> bytes:
 def _dealt(batches: Iterator[pa.RecordBatch], edges: list[tuple[bytes, bytes]], depth: int) -> Iterator[pa.RecordBatch]:
     """Distinct suffixes with their counts, in one packed row per language and range."""
     for lang, text in _texts(batches):
-        counted = pa.table({"phrase": suffixes(text, depth)}).group_by("phrase", use_threads=False) \
-            .aggregate([([], "count_all")]).rename_columns(["phrase", "total"]).sort_by("phrase")
+        counted = _summed(suffixes(text, depth)).sort_by("phrase")
         found, ranges, blocks = counted["phrase"].combine_chunks(), [], []
         at = lambda i: found[i].as_py().encode()
         low = 0
@@ -113,13 +121,14 @@ def _subtrees(group: pa.Table, edges: list[tuple[bytes, bytes]], depth: int, lea
     across = pa.array(sorted(across), pa.large_string())
     for lang in pc.unique(group["lang"]).to_pylist():
         blocks = group["block"].filter(pc.equal(group["lang"], lang))
-        leaves = _summed(pa.concat_tables(pa.ipc.open_stream(b.as_buffer()).read_all() for b in blocks))
+        leaves = pa.concat_tables(pa.ipc.open_stream(b.as_buffer()).read_all() for b in blocks)
+        leaves = _summed(leaves["phrase"], leaves["total"].to_numpy())
         words = pc.split_pattern(leaves["phrase"], " ")
         totals = [pa.table({"phrase": pa.array([""], pa.large_string()), "total": [pc.sum(leaves["total"]).as_py()]})]
         for k in range(1, depth + 1):
             deep = pc.greater_equal(pc.list_value_length(words), k)
             node = pc.binary_join(pc.list_slice(words.filter(deep), 0, k), pa.scalar(" ", pa.large_string()))
-            nodes = _summed(pa.table({"phrase": node, "total": leaves["total"].filter(deep)}))
+            nodes = _summed(node, leaves["total"].filter(deep).to_numpy())
             totals.append(nodes.filter(pc.or_(pc.greater_equal(nodes["total"], least), pc.is_in(nodes["phrase"], across))))
         totals = pa.concat_tables(totals)
         out.append(totals.add_column(0, "lang", pa.array([lang] * len(totals), pa.string())).cast(schema))

@@ -28,7 +28,7 @@ from gearlake.llm.store import saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
 
-SUBTREE_BYTES = 32 << 20  # text whose suffixes one task holds, about
+SUBTREE_BYTES = 8 << 20  # text whose suffixes one task holds, about; it takes some 20 times as much memory
 CHUNK = 2 << 20  # text that is taken apart at once
 SAMPLED = 20_000  # bytes of text per range from which the ranges are chosen
 SAMPLED_WORDS = 200  # every so many words of them
@@ -138,7 +138,8 @@ def _subtrees(group: pa.Table, edges: list[tuple[bytes, bytes]], depth: int, lea
 def phrase_counts(documents: DataFrame, depth: int = 3, least: int = 10, subtree_bytes: int = SUBTREE_BYTES) -> DataFrame:
     """``(lang, phrase, total)`` for all phrases of up to ``depth`` words with ``least`` occurrences in a language.
 
-    The phrase '' counts all words of the language.
+    The phrase '' counts all words of the language. Every task is sent the ranges, some 30 bytes for each
+    ``subtree_bytes`` of text, so that should grow with the corpus, as far as the executors' memory allows.
     """
     texts = documents.where("text is not null").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

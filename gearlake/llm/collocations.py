@@ -29,7 +29,7 @@ from gearlake.llm.store import saved
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
 
 SUBTREE_BYTES = 8 << 20  # text whose suffixes one task holds, about; it takes some 20 times as much memory
-CHUNK = 2 << 20  # text that is taken apart at once
+CHUNK = 1 << 20  # text that is taken apart at once
 SAMPLED = 20_000  # bytes of text per range from which the ranges are chosen
 SAMPLED_WORDS = 200  # every so many words of them
 
@@ -111,6 +111,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], edges: list[tuple[bytes, bytes]],
             low = high
         yield pa.record_batch({"range": pa.array(ranges, pa.int32()), "lang": pa.array([lang] * len(ranges), pa.string()),
                                "block": pa.array(blocks, pa.binary())})
+        pa.default_memory_pool().release_unused()  # else a worker keeps the most it ever had
 
 
 def _subtrees(group: pa.Table, edges: list[tuple[bytes, bytes]], depth: int, least: int) -> pa.Table:
@@ -132,6 +133,8 @@ def _subtrees(group: pa.Table, edges: list[tuple[bytes, bytes]], depth: int, lea
             totals.append(nodes.filter(pc.or_(pc.greater_equal(nodes["total"], least), pc.is_in(nodes["phrase"], across))))
         totals = pa.concat_tables(totals)
         out.append(totals.add_column(0, "lang", pa.array([lang] * len(totals), pa.string())).cast(schema))
+        del leaves, words, deep, node, nodes, totals
+        pa.default_memory_pool().release_unused()
     return pa.concat_tables(out)
 
 

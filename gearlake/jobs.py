@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -391,18 +390,10 @@ def ingest_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = table_of(spark, sf_dir, "detail_pages")
     located = extract.located_detail_pages(pages)
     wh.append_new("quarantine", "page_rejects", extract.page_rejects(pages, located), ["url", "fetched_at", "reason"])
-    records = (extract.listing_documents(located).select(F.to_date("scraped_at").alias("_day"), "record")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    days = [r["_day"] for r in pages.select(F.to_date("fetched_at").alias("_day")).distinct().orderBy("_day").collect()]
-
-    def by_day():
-        for day in days:
-            yield day, records.where(F.col("_day") == F.lit(day)).select("record")
-
-    try:
-        pipeline.run_audit(wh, by_day())
-    finally:
-        records.unpersist()
+    records = extract.listing_documents(located).select(F.to_date("scraped_at").alias("run_date"), "record")
+    days = [r["day"] for r in pages.select(F.to_date("fetched_at").alias("day")).distinct().orderBy("day").collect()
+            if r["day"]]
+    pipeline.audit_days(wh, days, records)
     return wh.read("audit", "ingest_runs")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gearlake import jobs
@@ -12,6 +13,7 @@ from gearlake.operators.silver import priced_parts
 from gearlake.operators.snapshots import snapshots
 from gearlake.plans import pipeline
 from gearlake.plans.warehouse import Warehouse
+from gearlake.schemas import SILVER_TABLES
 from gearlake.session import scratch_dir
 from tests.fixtures import hand_batch
 
@@ -50,3 +52,25 @@ def test_quality_results_keep_the_snapshots(spark, sf001):
     assert set(listings.columns) < set(checked.columns)
     assert checked.where("accepted != (size(failures) = 0)").count() == 0
     assert {r.accepted for r in checked.select("accepted").distinct().collect()} == {True, False}
+
+
+def test_interrupted_run_is_completed(spark):
+    """A run that stops after some of the silver tables is completed by its repeat, without repeated rows."""
+    wh, whole = (Warehouse(spark, scratch_dir(spark, "interrupted")) for _ in range(2))
+    rows = batch(spark, hand_batch())
+    append = wh.append
+
+    def failing(layer, name, *args):
+        if name == "images":
+            raise OSError("made up for the test: the store is gone")
+        return append(layer, name, *args)
+
+    wh.append = failing
+    with pytest.raises(OSError):
+        pipeline.ingest_batch(wh, rows)
+    wh.append = append
+    pipeline.ingest_batch(wh, rows)
+    pipeline.ingest_batch(whole, rows)
+    for name in SILVER_TABLES:
+        values = lambda w: sorted(map(str, w.read("silver", name).collect()))
+        assert values(wh) == values(whole)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.llm.store import saved
+from gearlake.llm.store import free_prefix, saved
 
 HIGHEST_MEAN = 500.0  # exp(-mean) must be a normal number; higher means are sums of draws
 
@@ -61,15 +61,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 1
     of ``docs``. Rows that repeat a ``doc_id`` and its text share one draw. A NULL source is a source.
     """
     rates = repetition_rates(docs, tempered_weights(docs) if weights is None else weights)
-    draws = F.ceil(F.col("mean") / HIGHEST_MEAN).cast("int")
-    rates = saved(rates.select(F.col("source").alias("_source"), draws.alias("_draws"),
-                               cumulative(F.col("mean") / draws).alias("_sums")), "repetition-rates")
+    of, draws, sums, text, copies, copy, order = (
+        free_prefix(docs) + name for name in ("source", "draws", "sums", "text", "copies", "copy", "order"))
+    n_draws = F.ceil(F.col("mean") / HIGHEST_MEAN).cast("int")
+    rates = saved(rates.select(F.col("source").alias(of), n_draws.alias(draws),
+                               cumulative(F.col("mean") / n_draws).alias(sums)), "repetition-rates")
     drawn = F.aggregate(
-        F.sequence(F.lit(1), F.col("_draws")), F.lit(0),
-        lambda n, i: n + F.size(F.filter("_sums", lambda c: c <= uniform(seed, F.col("doc_id"), F.col("_text"), i))))
-    counted = docs.withColumn("_text", F.xxhash64("text")) \
-        .join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", drawn)
-    copies = counted.where("_copies > 0").select(
-        *docs.columns, "_text", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    order = copies.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_text", "_copy"))
-    return order.repartition("_order").sortWithinPartitions("_order").select(*docs.columns)
+        F.sequence(F.lit(1), F.col(draws)), F.lit(0),
+        lambda n, i: n + F.size(F.filter(sums, lambda c: c <= uniform(seed, F.col("doc_id"), F.col(text), i))))
+    counted = docs.withColumn(text, F.xxhash64("text")) \
+        .join(rates, F.col("source").eqNullSafe(F.col(of))).withColumn(copies, drawn)
+    repeated = counted.where(F.col(copies) > 0).select(
+        *docs.columns, text, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy))
+    shuffled = repeated.withColumn(order, F.xxhash64(F.lit(seed + 1), "doc_id", text, copy))
+    return shuffled.repartition(order).sortWithinPartitions(order).select(*docs.columns)

@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from gearlake.llm.store import saved
@@ -176,6 +177,19 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int, at_once: int) -> Ite
         yield packed(pa.Table.from_batches(held))
 
 
+def _placed(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """One row per member of each sequence, with the sequence and the length of the members before it."""
+    for batch in batches:
+        members = batch.column("members")
+        pieces, counts = members.flatten(), members.value_lengths().to_numpy()
+        lengths = pieces.field("length").to_numpy()
+        before = np.cumsum(lengths) - lengths
+        offsets = before - np.repeat(before[np.cumsum(counts) - counts], counts)
+        sequence = np.repeat(batch.column("sequence_id").to_numpy(), counts)
+        yield pa.RecordBatch.from_arrays([*pieces.flatten(), pa.array(sequence, pa.int64()), pa.array(offsets, pa.int64())],
+                                         names)
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.99, at_once: int = 500_000) -> DataFrame:
     """Rows of ``pieces`` with a ``sequence_id`` and their ``offset`` in it; no sequence exceeds ``capacity``.
 
@@ -200,9 +214,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.99, at_
                      "packed")
     sequences = functools.reduce(DataFrame.unionByName, final).select(
         F.monotonically_increasing_id().alias("sequence_id"), "members")
-    before_it = F.aggregate(F.slice("members", 1, F.col("place")), F.lit(0).cast("long"), lambda n, m: n + m["length"])
-    return sequences.select("sequence_id", "members", F.posexplode("members").alias("place", "member")) \
-        .select("member.*", "sequence_id", before_it.alias("offset"))
+    placed = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return sequences.mapInArrow(functools.partial(_placed, names=placed.names), placed)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 0,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.llm.store import saved
+from gearlake.llm.store import free_prefix, saved
 
 SPACE = " \t\n\x0b\f\r"
 NO_SPACE_RUN = "[ \\t-\\r]+"
@@ -135,11 +135,12 @@ def clean_documents(docs: DataFrame, min_documents: int = 10, min_share: float =
     ``n_chars`` is brought up to date where there is such a column. Of rows that share a ``doc_id``, all stay if
     one is kept; rows without a ``doc_id`` go.
     """
+    common = f"{free_prefix(docs)}common"
     kept = saved(judge_documents(docs, min_documents, min_share, min_left).where("kept").groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("common"))).alias("_common")), "kept-documents")
-    own = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_common", F.xxhash64(F.btrim(normal_lines(x)))))
+        F.array_distinct(F.flatten(F.collect_list("common"))).alias(common)), "kept-documents")
+    own = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(common, F.xxhash64(F.btrim(normal_lines(x)))))
     joined = docs.join(kept.hint("merge"), "doc_id")  # grows with the documents, so it is never broadcast
-    cleaned = joined.withColumn("text", F.when(F.size("_common") == 0, F.col("text")).otherwise(F.array_join(own, "\n")))
+    cleaned = joined.withColumn("text", F.when(F.size(common) == 0, F.col("text")).otherwise(F.array_join(own, "\n")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

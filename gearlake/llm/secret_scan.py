@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.llm.quality import once
-from gearlake.llm.store import saved
+from gearlake.llm.store import free_prefix, saved
 
 try:
     from re import _constants as sre, _parser as sre_parser
@@ -151,13 +151,14 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
     lose their text if it has a secret. Rows that share a ``doc_id`` but not the text are cut at the places of
     all of them.
     """
+    cuts, of = (free_prefix(docs) + name for name in ("cuts", "of"))
     spans = saved(find_secrets(docs, rules).where(F.size("spans") > 0).groupBy("doc_id").agg(
-        merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("_cuts")), "secret-spans")
-    known = docs.join(spans.withColumnRenamed("doc_id", "_of"), F.col("doc_id").eqNullSafe(F.col("_of")), "left")
-    ends = F.concat(F.array(F.lit(0)), F.col("_cuts.end"))
-    starts = F.concat(F.col("_cuts.start"), F.array(F.length("text")))
+        merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias(cuts)), "secret-spans")
+    known = docs.join(spans.withColumnRenamed("doc_id", of), F.col("doc_id").eqNullSafe(F.col(of)), "left")
+    ends = F.concat(F.array(F.lit(0)), F.col(f"{cuts}.end"))
+    starts = F.concat(F.col(f"{cuts}.start"), F.array(F.length("text")))
     kept = F.zip_with(ends, starts, lambda e, s: F.substring(F.col("text"), e + 1, F.greatest(s - e, F.lit(0))))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).when(F.col("doc_id").isNull(), F.lit(mark)) \
+    text = F.when(F.col(cuts).isNull(), F.col("text")).when(F.col("doc_id").isNull(), F.lit(mark)) \
         .otherwise(F.array_join(kept, mark))
     cleaned = known.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -16,3 +16,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` begins with, for the names of helper columns beside them."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gearlake.functions.text import amount, percent
-from gearlake.operators import discovery, extract
+from gearlake.operators import discovery, extract, locate
 
 T = dt.datetime(2026, 7, 1, 12, 0, 0)
 PAGE_URL = "https://parts.example/p/PA9/"
@@ -139,3 +140,17 @@ def test_image_links_without_address_point_to_the_page(spark):
                                   "url string, fetched_at timestamp, html string")
     images = extract.page_images(extract.located_detail_pages(pages)).orderBy("url", "pos").collect()
     assert [r.image_url for r in images] == ["https://parts.example/p/1/", "https://parts.example/2.jpg", "https://parts.example/large.jpg"]
+
+
+def test_pages_are_located_a_few_at_a_time(spark):
+    """A worker given many made-up pages at once passes them on in small parts, in order and all of them."""
+    class Pages:
+        schema = spark.createDataFrame([], "url string, html string").schema
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    pages = pa.RecordBatch.from_pydict({"url": [f"https://parts.example/{n}" for n in range(1000)], "html": ["<p>x"] * 1000})
+    parts = list(extract._arrow_pass(Pages(), ["url"], locate.RAW_DETAIL, "locate_detail", ["url", "html"])([pages]))
+    assert max(p.num_rows for p in parts) <= extract.PAGES_AT_ONCE
+    assert [u for p in parts for u in p["url"].to_pylist()] == pages["url"].to_pylist()

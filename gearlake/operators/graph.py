@@ -59,23 +59,24 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, checkpo
     """PageRank with dangling mass spread evenly; iterates until the largest relative change is below ``tol``.
 
     With damping d the remaining error is at most d / (1 - d) (about 5.7) times the last change, so the
-    default tolerance leaves ranks accurate to well within 1e-6 relative.
+    default tolerance leaves ranks accurate to well within 1e-6 relative. Joins are merged on both sides, as
+    broadcasting the ranks would send them through the driver in every round.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("src", "dst").distinct()
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     out_deg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).cast("double").alias("deg"))
-    nodes = nodes.join(out_deg, "node", "left").checkpoint()
+    nodes = nodes.join(out_deg.hint("merge"), "node", "left").checkpoint()
     n = nodes.count()
     ranks = nodes.select("node", "deg", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-    edges_deg = e.join(out_deg.withColumnRenamed("node", "src"), "src").checkpoint()
+    edges_deg = e.join(out_deg.withColumnRenamed("node", "src").hint("merge"), "src").checkpoint()
     held: list[DataFrame] = []
     for i in itertools.count():
-        contrib = (edges_deg.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = (edges_deg.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("c")))
-        new = (ranks.join(contrib, "node", "left")
+        new = (ranks.join(contrib.hint("merge"), "node", "left")
                .select("node", "deg", "rank", (F.lit((1 - damping) / n) + F.lit(damping) *
                                                (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("new")))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()

@@ -120,3 +120,11 @@ def test_price_model_beats_median(spark, silver, sf01):
     assert mae <= 0.8 * base
     again = {r["ref_no"]: r["predicted_price"] for r in ml.predict_price(feats).collect()}
     assert again == {r["ref_no"]: r["predicted_price"] for r in pred}
+
+
+def test_pagerank_sends_no_ranks_through_the_driver(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")], "src string, dst string")
+    ranks = graph.pagerank(edges, tol=10.0)  # one round
+    assert ranks.count() == 4
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

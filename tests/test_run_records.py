@@ -74,3 +74,15 @@ def test_interrupted_run_is_completed(spark):
     for name in SILVER_TABLES:
         values = lambda w: sorted(map(str, w.read("silver", name).collect()))
         assert values(wh) == values(whole)
+
+
+def test_a_run_parses_its_pages_once(spark):
+    """Documents and rejects are made from stored strings, not from the pages again. The page is made up."""
+    wh = Warehouse(spark, scratch_dir(spark, "pages"))
+    pages = spark.createDataFrame([("https://parts.example/1", dt.datetime(2026, 7, 16), "<p>x"),
+                                   ("https://parts.example/2", dt.datetime(2026, 7, 16), None)],
+                                  "url string, fetched_at timestamp, html string")
+    docs = jobs._page_documents(wh, pages)
+    assert "MapInArrow" not in docs._jdf.queryExecution().toString()
+    assert [r.url for r in docs.collect()] == ["https://parts.example/1"]
+    assert [r.url for r in wh.read("quarantine", "page_rejects").collect()] == ["https://parts.example/2"]

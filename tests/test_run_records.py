@@ -86,3 +86,12 @@ def test_a_run_parses_its_pages_once(spark):
     assert "MapInArrow" not in docs._jdf.queryExecution().toString()
     assert [r.url for r in docs.collect()] == ["https://parts.example/1"]
     assert [r.url for r in wh.read("quarantine", "page_rejects").collect()] == ["https://parts.example/2"]
+
+
+def test_a_batch_is_validated_once(spark, monkeypatch):
+    """Loading starts from stored validated records, so none of its queries parses the records again."""
+    wh, given = Warehouse(spark, scratch_dir(spark, "validated")), []
+    load = pipeline.ingest_checked
+    monkeypatch.setattr(pipeline, "ingest_checked", lambda wh, checked, columns: given.append(checked) or load(wh, checked, columns))
+    assert pipeline.ingest_batch(wh, batch(spark, hand_batch()))["bronze"] == 4
+    assert "from_json" not in given[0]._jdf.queryExecution().analyzed().toString()

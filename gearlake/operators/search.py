@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +14,15 @@ from gearlake.functions.text import tokens
 from gearlake.operators.catalog import newest_parts
 from gearlake.session import scratch_dir
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
+
+# Listings of a make that are compared with as many others in one task.
+BLOCK = 32_768
+# Tokens compared as a dense matrix, the most frequent ones of a block; the others are looked up.
+DENSE_TOKENS = 256
+# Listings whose scores a task holds at a time.
+ROWS_AT_ONCE = 64
+
 
 def _documents(parts: DataFrame, sep: str = " ") -> DataFrame:
     latest = newest_parts(parts, ["ref_no", "scraped_at", "make", "title", "description"])
@@ -37,7 +51,7 @@ def text_search(parts: DataFrame, query: str, k: int = 10, k1: float = 1.2, b: f
 
 
 def tfidf_vectors(parts: DataFrame) -> DataFrame:
-    """Sparse TF-IDF weights ``(ref_no, make, t, w)`` and norms of current listings."""
+    """Sparse TF-IDF weights ``(ref_no, make, t, w)`` of current listings."""
     docs = _documents(parts)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     tf = docs.select("ref_no", "make", F.explode("toks").alias("t")).groupBy("ref_no", "make", "t") \
@@ -47,48 +61,84 @@ def tfidf_vectors(parts: DataFrame) -> DataFrame:
     return w.select("ref_no", "make", "t", "w")
 
 
-def _scores(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """Exact cosines ``(ref_no, similar_ref_no, score)`` of pairs of listings."""
-    a = units.select("ref_no", "t", F.col("u").alias("ua"))
-    b = units.select(F.col("ref_no").alias("similar_ref_no"), "t", F.col("u").alias("ub"))
-    return pairs.select("ref_no", "similar_ref_no").join(a, "ref_no").join(b, ["similar_ref_no", "t"]) \
-        .groupBy("ref_no", "similar_ref_no").agg(F.sum(F.col("ua") * F.col("ub")).alias("score"))
-
-
-def recommend_similar(parts: DataFrame, k: int = 5, seeds: int = 8) -> DataFrame:
+def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of the ``k`` highest positive scores of each row; of equal ones, the first columns."""
+    place = max(scores.shape[1] - k, 0)
+    least = np.partition(scores, place, axis=1)[:, place] - 1e-11
+    row, column = np.nonzero((scores >= least[:, None]) & (scores > 0))
+    score = np.round(scores[row, column], 12)  # sums of the same weights may differ in their last digits
+    order = np.lexsort((column, -score, row))
+    row, column, score = row[order], column[order], score[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], column[first], score[first]
+
+
+def _closest(block: pa.Table, k: int) -> pa.Table:
+    """The ``k`` most similar candidates of each listing asked for, from the token weights of both."""
+    block = block.sort_by("ref_no")
+    refs = block["ref_no"].to_numpy()
+    asked = block["asked"].to_numpy()
+    vectors = block["vector"].combine_chunks()
+    listing = np.repeat(np.arange(len(refs)), vectors.value_lengths().to_numpy())
+    token = vectors.flatten().field("t").dictionary_encode().indices.to_numpy()
+    weight = vectors.flatten().field("w").to_numpy()
+    weight = weight / np.sqrt(np.bincount(listing, weight * weight, len(refs)))[listing]
+
+    frequency = np.bincount(token)
+    place = np.empty(len(frequency), np.int64)
+    place[np.argsort(-frequency, kind="stable")] = np.arange(len(frequency))
+    token = place[token]  # now 0 is the most frequent one
+
+    def side(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """References, dense weights, and the other tokens as ``(listing, token, weight)``."""
+        number = np.cumsum(chosen) - 1
+        dense = np.zeros((chosen.sum(), min(DENSE_TOKENS, len(frequency))))
+        near, far = (chosen[listing] & part for part in (token < DENSE_TOKENS, token >= DENSE_TOKENS))
+        dense[number[listing[near]], token[near]] = weight[near]
+        return refs[chosen], dense, (number[listing[far]], token[far], weight[far])
+
+    names, dense, (of, rare, share) = side(asked)
+    others, other_dense, (other_of, other_rare, other_share) = side(~asked)
+    by_token = np.argsort(other_rare, kind="stable")
+    other_of, other_rare, other_share = other_of[by_token], other_rare[by_token], other_share[by_token]
+    begin, end = np.searchsorted(other_rare, rare), np.searchsorted(other_rare, rare, "right")
+    itself = {name: n for n, name in enumerate(others)}
+    itself = np.array([itself.get(name, -1) for name in names], np.int64)
+
+    found = []
+    for low in range(0, len(names) if len(others) else 0, ROWS_AT_ONCE):
+        scores = dense[low:low + ROWS_AT_ONCE] @ other_dense.T
+        some = slice(*np.searchsorted(of, (low, low + ROWS_AT_ONCE)))
+        times = (end - begin)[some]
+        match = np.repeat(begin[some] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        np.add.at(scores, (np.repeat(of[some] - low, times), other_of[match]), np.repeat(share[some], times) * other_share[match])
+        own = itself[low:low + ROWS_AT_ONCE]
+        scores[np.flatnonzero(own >= 0), own[own >= 0]] = 0
+        row, column, score = _best(scores, k)
+        found.append(pa.table({"ref_no": pa.array(names[row + low], pa.string()),
+                               "similar_ref_no": pa.array(others[column], pa.string()), "score": score}))
+    schema = pa.schema([("ref_no", pa.string()), ("similar_ref_no", pa.string()), ("score", pa.float64())])
+    return pa.concat_tables([schema.empty_table(), *found])
+
+
+def recommend_similar(parts: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
     """For each current listing, the ``k`` most similar other listings of the same make by TF-IDF cosine.
 
-    The result is exact. Scores of a few listings that weigh a listing's main tokens most give a floor that its
-    k-th best score can't be below. A listing's tokens are then looked up in an index of the make's listings, rarest
-    first, until those left weigh too little to reach the floor alone. Listings found that way are scored in full if
-    the tokens looked up and the weight of those left can reach the floor together.
+    The result is exact: all listings of a make are compared. They are dealt into blocks of about ``block``, and each
+    task compares two blocks in memory and returns only the best of each listing, so no pairs are stored.
     """
-    w = tfidf_vectors(parts).where(F.col("make").isNotNull())
-    path = scratch_dir(parts.sparkSession, "token-weights")
-    w.write.parquet(path)
-    w = parts.sparkSession.read.schema(w.schema).parquet(path)
-    norms = w.groupBy("ref_no").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    units = w.join(norms, "ref_no").select("ref_no", "make", "t", (F.col("w") / F.col("norm")).alias("u"))
-    index = units.select("make", "t", F.col("ref_no").alias("similar_ref_no"), F.col("u").alias("ub"))
-    other = F.col("ref_no") != F.col("similar_ref_no")
-
-    top = lambda df, n, *keys, by: df.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*by))) \
-        .where(F.col("_n") <= n)
-    main = top(units, 2 * seeds, "ref_no", by=[F.col("u").desc(), "t"]).drop("_n")
-    heavy = top(index, seeds, "make", "t", by=[F.col("ub").desc(), "similar_ref_no"]).drop("_n")
-    first = _scores(main.join(heavy, ["make", "t"]).where(other).select("ref_no", "similar_ref_no").distinct(), units)
-    floors = top(first, k, "ref_no", by=[F.col("score").desc(), "similar_ref_no"]).where(F.col("_n") == k) \
-        .select("ref_no", (F.col("score") - 1e-9).alias("floor"))
-
-    frequency = units.groupBy("make", "t").agg(F.count(F.lit(1)).alias("df"))
-    left = F.sqrt(F.sum(F.col("u") * F.col("u")).over(Window.partitionBy("ref_no").orderBy(F.col("df").desc(), "t")
-                                                      .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    tokens_left = units.join(frequency, ["make", "t"]).join(floors, "ref_no", "left") \
-        .withColumn("floor", F.coalesce("floor", F.lit(0.0))).withColumn("left", left)
-    unread = F.max(F.when(F.col("left") < F.col("floor"), F.col("left"))).over(Window.partitionBy("ref_no"))
-    looked_up = tokens_left.withColumn("unread", F.coalesce(unread, F.lit(0.0))).where(F.col("left") >= F.col("floor"))
-    pairs = looked_up.join(index, ["make", "t"]).where(other).groupBy("ref_no", "similar_ref_no") \
-        .agg(F.sum(F.col("u") * F.col("ub")).alias("read"), F.first("unread").alias("unread"), F.first("floor").alias("floor")) \
-        .where(F.col("read") + F.col("unread") >= F.col("floor"))
-    return top(_scores(pairs, units).where(F.col("score") > 0), k, "ref_no", by=[F.col("score").desc(), "similar_ref_no"]) \
-        .select("ref_no", F.col("_n").cast("int").alias("rank"), "similar_ref_no", "score")
+    spark = parts.sparkSession
+    vectors = tfidf_vectors(parts).where(F.col("make").isNotNull()) \
+        .groupBy("ref_no", "make").agg(F.collect_list(F.struct("t", "w")).alias("vector"))
+    path = scratch_dir(spark, "token-weights")
+    vectors.write.parquet(path)
+    vectors = spark.read.schema(vectors.schema).parquet(path)
+    blocks = vectors.groupBy("make").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    dealt = vectors.join(blocks, "make").withColumn("own", F.pmod(F.xxhash64("ref_no"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sides = [dealt.select("make", F.col(a).alias("a"), F.col(b).alias("b"), "ref_no", "vector", F.lit(asked).alias("asked"))
+             for a, b, asked in (("own", "other", True), ("other", "own", False))]
+    best = sides[0].unionByName(sides[1]).groupBy("make", "a", "b").applyInArrow(
+        lambda pairs: _closest(pairs, k), "ref_no string, similar_ref_no string, score double")
+    rank = F.row_number().over(Window.partitionBy("ref_no").orderBy(F.col("score").desc(), "similar_ref_no"))
+    return best.select("ref_no", rank.cast("int").alias("rank"), "similar_ref_no", "score").where(F.col("rank") <= k)

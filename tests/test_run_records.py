@@ -13,7 +13,7 @@ from gearlake.operators.silver import priced_parts
 from gearlake.operators.snapshots import snapshots
 from gearlake.plans import pipeline
 from gearlake.plans.warehouse import Warehouse
-from gearlake.schemas import SILVER_TABLES
+from gearlake.schemas import GOLD_TABLES, SILVER_TABLES
 from gearlake.session import scratch_dir
 from tests.fixtures import hand_batch
 
@@ -46,6 +46,26 @@ def test_daily_runs_add_up_to_one_run(spark):
         assert key(daily) == key(once)
 
 
+def test_a_backlog_gives_what_single_runs_give(spark):
+    """Four days loaded together against a run per day: the same rows written, stored and in gold after each run."""
+    r1, r2, r3, _, r5 = hand_batch()
+    days = {dt.date(2026, 7, 15): [r2], dt.date(2026, 7, 16): [r1, r3, "made up for the test: no JSON"],
+            dt.date(2026, 7, 18): [r1], dt.date(2026, 7, 19): [r5, r3.replace("T09:00:00", "T10:00:00").replace("Sea", "Air")]}
+    daily, single = (Warehouse(spark, scratch_dir(spark, "backlog")) for _ in range(2))
+    values = lambda df: sorted(map(str, df.drop("ingested_at").collect()))
+    pipeline.run_audit(daily, [(day, batch(spark, rows)) for day, rows in days.items()])
+    audit = daily.read("audit", "ingest_runs").collect()
+    assert len(daily.run_ids("silver", "parts")) == 2  # the first day's and that of all others
+    for n, (run, (day, rows)) in enumerate(zip(sorted(daily.run_ids("audit", "ingest_runs")), days.items())):
+        written = pipeline.run_elt(single, batch(spark, rows))
+        assert {r.table_name: r.rows_written for r in audit if r.run_date == day} == written
+        for name in GOLD_TABLES if n else ():
+            assert values(pipeline.gold_after(daily, name, run)) == values(single.read("gold", name))
+    for layer, names in {"bronze": ["listings_raw"], "silver": SILVER_TABLES, "gold": GOLD_TABLES, "quarantine": ["rejects", "bronze_rows"]}.items():
+        for name in names:
+            assert values(daily.read(layer, name)) == values(single.read(layer, name))
+
+
 def test_quality_results_keep_the_snapshots(spark, sf001):
     listings = priced_parts(snapshots(jobs.bronze_of(spark, sf001)))
     checked = quality.quality_rules(listings)
